@@ -157,7 +157,7 @@ def missing_followup_final(spark: SparkSession, tables_dir: str, *, gap_ms: int
 
 
 # Reference SQL for the jobs above, using DuckDB's own JSON functions.
-_JUDGED_REPORTS = """
+JUDGED_REPORTS_CTE = """
 WITH rec AS (SELECT DISTINCT * FROM report_records),
 j AS (SELECT *, decode(record_value) AS s FROM rec),
 o AS (SELECT *, (s IS NOT NULL AND json_valid(s) AND json_type(CASE WHEN json_valid(s) THEN s END) = 'OBJECT') AS is_obj FROM j),
@@ -197,16 +197,16 @@ fields AS (
     CASE WHEN reason IS NULL AND ts_type = 'OBJECT' THEN coalesce(CAST(json_extract(sj, '$.timestamp.nano') AS INTEGER), 0) END AS nano
   FROM judged)"""
 
-JSON_EVENT_INGEST_SQL = _JUDGED_REPORTS + """
+JSON_EVENT_INGEST_SQL = JUDGED_REPORTS_CTE + """
 SELECT topic_partition, record_offset, decode(record_key) AS record_key, epoch_ms(record_ts) AS ts_ms,
        rejected, incidence_id, event_id, hour, minute, second, nano
 FROM fields"""
 
-JSON_EVENT_QUARANTINE_SQL = _JUDGED_REPORTS + """
+JSON_EVENT_QUARANTINE_SQL = JUDGED_REPORTS_CTE + """
 SELECT topic_partition, record_offset, decode(record_key) AS record_key, s AS record_value, reason
 FROM fields WHERE rejected"""
 
-RENDER_EVENTS_SQL = _JUDGED_REPORTS + """
+RENDER_EVENTS_SQL = JUDGED_REPORTS_CTE + """
 SELECT topic_partition, record_offset,
   'Event{incidenceId=' || incidence_id || ', eventId=' || event_id || ', timestamp=' ||
   CASE WHEN hour IS NULL THEN 'null'
@@ -242,13 +242,13 @@ SELECT topic_partition, record_offset, decode(record_key) AS record_key, epoch_m
        parsed, ids[1] AS incidence_id, ids[2] AS event_id, ids[3] AS time_ms
 FROM tf"""
 
-BAD_PAYLOAD_REPORT_SQL = _JUDGED_REPORTS + "," + _PARSED_TREES.replace("WITH", "", 1) + """,
+BAD_PAYLOAD_REPORT_SQL = JUDGED_REPORTS_CTE + "," + _PARSED_TREES.replace("WITH", "", 1) + """,
 bad AS (SELECT topic, record_key, reason FROM fields WHERE rejected
         UNION ALL SELECT topic, record_key, reason FROM tf WHERE NOT parsed)
 SELECT topic, reason, count(*) AS n_records, count(DISTINCT decode(record_key)) AS n_keys
 FROM bad GROUP BY topic, reason"""
 
-KEY_MISMATCH_REPORT_SQL = _JUDGED_REPORTS + "," + _PARSED_TREES.replace("WITH", "", 1) + """,
+KEY_MISMATCH_REPORT_SQL = JUDGED_REPORTS_CTE + "," + _PARSED_TREES.replace("WITH", "", 1) + """,
 flagged AS (
   SELECT topic, topic_partition, record_offset, decode(record_key) AS record_key,
          CAST(incidence_id AS BIGINT) AS payload_id
