@@ -104,3 +104,80 @@ def apply_changelog(table: DataFrame | None, changes: DataFrame, window: Sequenc
     latest = change_rows.groupBy(*window).agg(
         F.max_by(F.struct("op", *values), order).alias("_last"))
     return latest.where(F.col("_last.op") == "upsert").select(*window, *[f"_last.{v}" for v in values])
+
+
+def _next_times(thresholds: DataFrame, times: DataFrame) -> DataFrame:
+    """For each threshold ``x``, the smallest record time ``>= x`` (``next_ms``).
+
+    One ordered scan over the distinct record times and the thresholds,
+    descending, carries the smallest time seen so far; the range partitioning
+    of the scan keeps it balanced.
+    """
+    # records carry -time; thresholds carry a value below every -time, so the
+    # running maximum over earlier rows is minus the smallest time seen so far
+    marks = (times.select(F.lit(0).alias("_all"), (-F.col("time_ms")).alias("_neg"), F.lit(0).alias("_kind"),
+                          F.lit(None).cast("long").alias("_tid"), (-F.col("time_ms")).alias("_negv"))
+             .unionByName(thresholds.select(F.lit(0).alias("_all"), (-F.col("x")).alias("_neg"),
+                                            F.lit(1).alias("_kind"), F.col("_tid"),
+                                            F.lit(-(2 ** 62)).cast("long").alias("_negv"))))
+    scanned = keyed_scan(marks, ["_all"], ["_neg", "_kind", "_tid"], maxes=["_negv"])
+    return scanned.where(F.col("_kind") == 1).select(
+        "_tid", (-F.col("_prevmax__negv")).alias("next_ms"))
+
+
+def held_versions(labelled: DataFrame, keys: Sequence[str], time_col: str, order: Sequence[str],
+                  gap_ms: int, hold_ms: int) -> DataFrame:
+    """Session versions published after a hold of ``hold_ms`` of stream time.
+
+    Replaying records in (time, ``order``) order, a version is published when
+    a record with time ``>= end + hold`` is replayed before any record that
+    joins its session, or at the end when ``end + hold`` is at most the
+    largest time.  A published version that a record later joins gets a
+    delete when that record is replayed.
+
+    Returns ``keys, seq, op, start_ms, end_ms, n_events`` with ``seq``
+    numbering each key's rows in publication order.
+    """
+    scanned = keyed_scan(labelled.select(*keys, time_col, *order, "session_start_ms", "session_events"),
+                         keys, [time_col, *order], lags=[time_col, "session_start_ms"],
+                         runs=["session_start_ms"]).withColumnRenamed("_run_session_start_ms", "version_n")
+    t = F.col(time_col)
+    joiner = F.struct(*[F.col(c) for c in order])
+    # a record continuing the session replaces the version of the record before it
+    replaced = scanned.where(F.col("_lag_session_start_ms") == F.col("session_start_ms")).select(
+        *keys, F.col("session_start_ms").alias("start_ms"), F.col(f"_lag_{time_col}").alias("end_ms"),
+        (F.col("version_n") - 1).alias("n_events"), t.alias("j_time"), joiner.alias("j_order"))
+    # the last record of a session leaves a version nothing replaces
+    final = scanned.where(F.col("version_n") == F.col("session_events")).select(
+        *keys, F.col("session_start_ms").alias("start_ms"), t.alias("end_ms"),
+        F.col("version_n").alias("n_events"))
+
+    records = labelled.select(time_col, *order)
+    first_at = records.groupBy(time_col).agg(F.min(joiner).alias("first_order"))
+    cand = (replaced.withColumn("x", F.col("end_ms") + F.lit(hold_ms))
+            .where(F.col("x") <= F.col("j_time")))
+    cand = cand.join(first_at.withColumnRenamed(time_col, "j_time"), "j_time", "left")
+    if hold_ms < gap_ms:
+        cand = cand.withColumn("_tid", F.xxhash64(*keys, "start_ms", "end_ms", "n_events"))
+        nxt = _next_times(cand.select("x", "_tid"),
+                          records.select(time_col).distinct().withColumnRenamed(time_col, "time_ms"))
+        cand = cand.join(nxt, "_tid", "left")
+        earlier_time = F.col("next_ms") < F.col("j_time")
+        at_j = F.col("next_ms") == F.col("j_time")
+    else:
+        earlier_time = F.lit(False)
+        at_j = F.col("x") == F.col("j_time")
+    published_replaced = cand.where(earlier_time | (at_j & (F.col("first_order") < F.col("j_order"))))
+
+    as_of = records.select(F.max(time_col)).scalar()
+    published_final = final.where(F.col("end_ms") + F.lit(hold_ms) <= as_of)
+    upserts = (published_replaced.select(*keys, "start_ms", "end_ms", "n_events")
+               .unionByName(published_final)
+               .select(*keys, F.lit("upsert").alias("op"), "start_ms", "end_ms", "n_events",
+                       (F.col("end_ms") + F.lit(hold_ms)).alias("_at"), F.lit(0).alias("_kind")))
+    deletes = published_replaced.select(*keys, F.lit("delete").alias("op"), "start_ms", "end_ms",
+                                        F.lit(None).cast("long").alias("n_events"),
+                                        F.col("j_time").alias("_at"), F.lit(1).alias("_kind"))
+    rows = upserts.unionByName(deletes)
+    counted = running_count(rows, keys, ["_at", "_kind", "start_ms", "end_ms"])
+    return counted.select(*keys, F.col("n").alias("seq"), "op", "start_ms", "end_ms", "n_events")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_streams.operators import sessions as S
+from incident_streams.operators.changelog import held_versions
 from incident_streams.plans.common import keyed_records
 
 FOLLOWUP_GAP_MS = 10_000
@@ -47,3 +48,18 @@ sess AS (
 SELECT * FROM sess
 WHERE n_events = 1 AND end_ms + 10000 <= (SELECT max(time_ms) FROM rec)
 """
+
+
+def debounced_sessions(spark: SparkSession, tables_dir: str, *, gap_ms: int = FOLLOWUP_GAP_MS,
+                       hold_ms: int = FOLLOWUP_HOLD_MS) -> DataFrame:
+    """Session versions of report keys published after ``hold_ms`` of unchanged stream time.
+
+    Records replay in (time, partition, offset) order.  A version is published
+    once a record at least ``hold_ms`` after its end is replayed before any
+    record joins its session (or at the end of the input); a published
+    version that a record later joins is deleted at that point.
+    """
+    recs = keyed_records(spark, tables_dir, "report_records")
+    lab = S.session_labels(recs, ["session_key"], "time_ms", gap_ms)
+    return held_versions(lab, ["session_key"], "time_ms", ["topic_partition", "record_offset"],
+                         gap_ms, hold_ms)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incident_streams.operators import sessions as S
+from incident_streams.operators.changelog import held_versions
 from incident_streams.operators.patterns import session_maps
 from incident_streams.sources.topics import read_table, utc_epoch_ms
 
@@ -61,6 +62,19 @@ def session_patterns_events(spark: SparkSession, tables_dir: str, *, gap_ms: int
     return session_maps(lab, KEY, "time_ms", F.col("type_code"), ["time_ms", "event_id"])
 
 
+def debounced_versions_events(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS,
+                              limit_ms: int = GAP_MS) -> DataFrame:
+    """User session versions that survive a hold of ``limit_ms`` unchanged (upserts only).
+
+    Rows replay in (time, event_id) order; a version is published when a row
+    at least ``limit_ms`` after its end is replayed before any row joins its
+    session, or at the end of the input.
+    """
+    lab = S.session_labels(user_events(spark, tables_dir), KEY, "time_ms", gap_ms)
+    rows = held_versions(lab, KEY, "time_ms", ["event_id"], gap_ms, limit_ms)
+    return rows.where(F.col("op") == "upsert").select(*KEY, "start_ms", "end_ms", "n_events")
+
+
 _USER_SESSIONS_SQL = """
 WITH ev AS (
   SELECT user_id AS incidence_id, event_id, epoch_us(ts) // 1000 AS time_ms,

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from incident_streams.functions.text import decode_line
+from incident_streams.operators.changelog import apply_changelog
 from incident_streams.operators.words import token_rows
 from incident_streams.plans.common import INCIDENT_EVENT_SCHEMA
-from incident_streams.plans.incidents import INCIDENT_TIMEOUTS_SQL
+from incident_streams.plans.incidents import INCIDENT_TIMEOUTS_SQL, SESSION_COUNTS_SQL, SESSION_PATTERNS_SQL
+from incident_streams.plans.reports import MISSING_FOLLOWUP_SQL
 from incident_streams.plans.ingest import JSON_EVENT_INGEST_SQL, MISSING_FOLLOWUP_FINAL_SQL
 from incident_streams.sources.reports import ingest_reports, judge_reports
 from incident_streams.sources.topics import ENVELOPE_SCHEMA, RECORD_ID, utf8_text
@@ -22,6 +24,7 @@ from incident_streams.streaming.common import (
     StreamPaths, batch_overwrite_sink, event_time, file_sink, read_batches, run_to_end, table_stream,
 )
 from incident_streams.streaming.sessions import final_sessions
+from incident_streams.streaming.stateful import VersionRules, session_version_stream
 
 DAY_MS = 24 * 3600 * 1000
 # How long a record id is remembered to drop repeated copies (stragglers arrive up to 30 h late).
@@ -140,3 +143,83 @@ def json_event_ingest_stream(spark: SparkSession, tables_dir: str, *,
 INCIDENT_TIMEOUTS_STREAM_SQL = INCIDENT_TIMEOUTS_SQL
 MISSING_FOLLOWUP_FINAL_STREAM_SQL = MISSING_FOLLOWUP_FINAL_SQL
 JSON_EVENT_INGEST_STREAM_SQL = JSON_EVENT_INGEST_SQL
+
+
+def _applied(spark: SparkSession, rows: DataFrame, key: str, with_state: bool) -> DataFrame:
+    values = ["n_events", "state"] if with_state else ["n_events"]
+    return apply_changelog(None, rows, [key, "start_ms", "end_ms"], values)
+
+
+def _incident_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = table_stream(spark, tables_dir, "incident_events", INCIDENT_EVENT_SCHEMA)
+    ts = event_time(F.col("record_ts"))
+    return src.where(F.col("incidence_id").isNotNull()).select(
+        "incidence_id", "topic_partition", "record_offset", ts.alias("ts"),
+        F.unix_millis(ts).alias("time_ms"), F.col("event_time_ms").alias("entry_time"),
+        F.coalesce("incidence_type", F.lit(0)).alias("entry_value"))
+
+
+def _report_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = table_stream(spark, tables_dir, "report_records", ENVELOPE_SCHEMA)
+    ts = event_time(F.col("record_ts"))
+    return src.where(F.col("record_key").isNotNull()).select(
+        utf8_text("record_key").alias("session_key"), "topic_partition", "record_offset",
+        ts.alias("ts"), F.unix_millis(ts).alias("time_ms"))
+
+
+def _run_versions(spark: SparkSession, records: DataFrame, key: str, rules: VersionRules,
+                  paths: StreamPaths) -> DataFrame:
+    rows = session_version_stream(records, key, rules)
+    run_to_end(file_sink(rows, paths))
+    return spark.read.schema(rows.schema).parquet(paths.sink)
+
+
+def session_changelog_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 5_000,
+                             grace_ms: int = DAY_MS - 5_000,
+                             paths: StreamPaths | None = None) -> DataFrame:
+    """Session count upserts and deletes published as records arrive; returns the applied table.
+
+    The changelog rows are in ``paths.sink``; applied in ``seq`` order per
+    incident they give the session counts of the records read.
+    """
+    paths = paths or StreamPaths.fresh(spark, "session-changelog-stream")
+    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms)
+    rows = _run_versions(spark, _incident_records(spark, tables_dir), "incidence_id", rules, paths)
+    return _applied(spark, rows, "incidence_id", False)
+
+
+def incident_patterns_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 5_000,
+                             grace_ms: int = DAY_MS - 5_000,
+                             paths: StreamPaths | None = None) -> DataFrame:
+    """Type-map versions published unsuppressed as records arrive; returns the applied table."""
+    paths = paths or StreamPaths.fresh(spark, "incident-patterns-stream")
+    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms, with_state=True)
+    rows = _run_versions(spark, _incident_records(spark, tables_dir), "incidence_id", rules, paths)
+    return _applied(spark, rows, "incidence_id", True)
+
+
+def debounced_sessions_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 10_000,
+                              hold_ms: int = 10_000, grace_ms: int = DAY_MS - 10_000,
+                              paths: StreamPaths | None = None) -> DataFrame:
+    """Session versions of report keys held for ``hold_ms`` of stream time, published if
+    unchanged and retracted when a late record joins; returns the applied table."""
+    paths = paths or StreamPaths.fresh(spark, "debounced-sessions-stream")
+    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms, hold_ms=hold_ms)
+    rows = _run_versions(spark, _report_records(spark, tables_dir), "session_key", rules, paths)
+    return _applied(spark, rows, "session_key", False)
+
+
+def missing_followup_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 10_000,
+                            hold_ms: int = 10_000, grace_ms: int = DAY_MS - 10_000,
+                            paths: StreamPaths | None = None) -> DataFrame:
+    """Alerts for reports without follow-up, published after the hold and retracted
+    when a later record joins the session; returns the applied alert table."""
+    paths = paths or StreamPaths.fresh(spark, "missing-followup-stream")
+    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms, hold_ms=hold_ms, singletons_only=True)
+    rows = _run_versions(spark, _report_records(spark, tables_dir), "session_key", rules, paths)
+    return _applied(spark, rows, "session_key", False)
+SESSION_CHANGELOG_STREAM_SQL = SESSION_COUNTS_SQL
+INCIDENT_PATTERNS_STREAM_SQL = SESSION_PATTERNS_SQL
+MISSING_FOLLOWUP_STREAM_SQL = MISSING_FOLLOWUP_SQL
+# The applied held changelog: every report-key session whose hold has passed.
+DEBOUNCED_SESSIONS_STREAM_SQL = MISSING_FOLLOWUP_SQL.replace("WHERE n_events = 1 AND ", "WHERE ")
