@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -69,3 +69,14 @@ def integral_long(v: Column) -> Column:
                   & (F.abs(as_double) < F.lit(9.2e18)), as_double.cast("bigint"))
             .when((k == "STRING") & F.regexp_like(as_text, F.lit(r"^[+-]?[0-9]+$")),
                   F.regexp_replace(as_text, r"^\+", "").try_cast("bigint")))
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Emit ``df``'s rows through a one-row generator.
+
+    The optimizer pushes a filter below a projection by inlining the
+    projected expressions, so a filter on a payload verdict would parse the
+    payload again.  A filter on a generator's output stays above it, so the
+    parsed columns are computed once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -73,7 +73,7 @@ def judge_reports(records: DataFrame) -> DataFrame:
         F.when(ok, int_of(f, "incidenceId")).alias("incidence_id"),
         F.when(ok, int_of(f, "eventId")).alias("event_id"),
         *[F.when(ok & ts_is_obj, int_of(tf, n)).alias(n) for n in TIME_FIELDS])
-    return out
+    return J.fence(out)
 
 
 def ingest_reports(records: DataFrame) -> DataFrame:

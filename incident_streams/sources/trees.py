@@ -24,13 +24,13 @@ def parse_trees(records: DataFrame) -> DataFrame:
     fields = J.fields(F.col("tree"))
     reason = (F.when(raw.isNull(), F.lit("null")).when(F.length(raw) == 0, F.lit("empty"))
               .when(F.col("tree").isNull(), F.lit("malformed")))
-    return (df.withColumn("reason", reason)
-            .withColumn("parsed", F.col("reason").isNull())
-            .withColumn("_f", fields)
-            .withColumn("incidence_id", J.integral_long(F.col("_f")["incidenceId"]))
-            .withColumn("event_id", J.integral_long(F.col("_f")["eventId"]))
-            .withColumn("time_ms", J.integral_long(F.col("_f")["time"]))
-            .drop("_f"))
+    return J.fence(df.withColumn("reason", reason)
+                   .withColumn("parsed", F.col("reason").isNull())
+                   .withColumn("_f", fields)
+                   .withColumn("incidence_id", J.integral_long(F.col("_f")["incidenceId"]))
+                   .withColumn("event_id", J.integral_long(F.col("_f")["eventId"]))
+                   .withColumn("time_ms", J.integral_long(F.col("_f")["time"]))
+                   .drop("_f"))
 
 
 def ingest_trees(records: DataFrame) -> DataFrame:
