@@ -120,7 +120,7 @@ def _sessions_sql(time_expr: str, gap_ms: int, extra_cols: str = "") -> str:
     """Reference SQL: distinct incident events, sessions numbered with lag and a running sum."""
     return f"""
 WITH rec AS (
-  SELECT DISTINCT topic_partition, record_offset, incidence_id, {time_expr} AS time_ms,
+  SELECT DISTINCT topic_partition, record_offset, incidence_id, event_id, {time_expr} AS time_ms,
          epoch_ms(record_ts) AS ts_ms, event_time_ms, coalesce(incidence_type, 0) AS incidence_type
   FROM incident_events WHERE incidence_id IS NOT NULL),
 marked AS (
@@ -179,3 +179,40 @@ SESSION_PATTERNS_SQL = _sessions_sql("epoch_ms(record_ts)", GAP_MS) + _PATTERNS_
 
 SESSION_SUMMARY_SQL = SESSION_PATTERNS_SQL + \
     " WHERE s.end_ms + 86395000 <= (SELECT max(time_ms) FROM rec)"
+
+
+def session_aggregate(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS,
+                      aggregates: dict | None = None) -> DataFrame:
+    """Caller-supplied aggregate columns over each incident's sessions.
+
+    ``aggregates`` maps output names to aggregate Columns over the distinct
+    incident events (columns ``time_ms``, ``event_time_ms``, ``incidence_type``,
+    ``event_id``, ``topic_partition``, ``record_offset``).  By default: the
+    record count, distinct event ids, and the first and last incident type in
+    replay order.  Built-in aggregates are combined partially before the
+    shuffle on (incident, session).
+    """
+    order = F.struct("time_ms", "topic_partition", "record_offset")
+    aggs = aggregates or {
+        "n_events": F.count(F.lit(1)),
+        "n_event_ids": F.count_distinct("event_id"),
+        "first_type": F.min_by("incidence_type", order),
+        "last_type": F.max_by("incidence_type", order),
+    }
+    ev = incident_events(spark, tables_dir,
+                         columns=["record_ts", "incidence_id", "event_id", "event_time_ms", "incidence_type"])
+    recs = ev.select("incidence_id", "topic_partition", "record_offset", "event_id", "event_time_ms",
+                     epoch_ms("record_ts").alias("time_ms"),
+                     F.coalesce("incidence_type", F.lit(0)).alias("incidence_type"))
+    lab = S.session_labels(recs, KEY, "time_ms", gap_ms)
+    return lab.groupBy(*KEY, F.col("session_start_ms").alias("start_ms"),
+                       F.col("session_end_ms").alias("end_ms")).agg(
+        *[col.alias(name) for name, col in aggs.items()])
+
+
+SESSION_AGGREGATE_SQL = _sessions_sql("epoch_ms(record_ts)", GAP_MS) + """
+SELECT t.incidence_id, s.start_ms, s.end_ms, count(*) AS n_events, count(DISTINCT t.event_id) AS n_event_ids,
+       arg_min(t.incidence_type, (t.time_ms, t.topic_partition, t.record_offset)) AS first_type,
+       arg_max(t.incidence_type, (t.time_ms, t.topic_partition, t.record_offset)) AS last_type
+FROM tagged t JOIN sess s USING (incidence_id, sid)
+GROUP BY t.incidence_id, s.start_ms, s.end_ms"""

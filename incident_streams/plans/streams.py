@@ -14,7 +14,9 @@ from incident_streams.functions.text import decode_line
 from incident_streams.operators.changelog import apply_changelog
 from incident_streams.operators.words import token_rows
 from incident_streams.plans.common import INCIDENT_EVENT_SCHEMA
-from incident_streams.plans.incidents import INCIDENT_TIMEOUTS_SQL, SESSION_COUNTS_SQL, SESSION_PATTERNS_SQL
+from incident_streams.plans.incidents import (
+    INCIDENT_TIMEOUTS_SQL, OPEN_SESSIONS_SQL, SESSION_COUNTS_SQL, SESSION_PATTERNS_SQL,
+)
 from incident_streams.plans.reports import MISSING_FOLLOWUP_SQL
 from incident_streams.plans.ingest import JSON_EVENT_INGEST_SQL, MISSING_FOLLOWUP_FINAL_SQL
 from incident_streams.sources.reports import ingest_reports, judge_reports
@@ -23,6 +25,7 @@ from incident_streams.sources.trees import parse_trees
 from incident_streams.streaming.common import (
     StreamPaths, batch_overwrite_sink, event_time, file_sink, read_batches, run_to_end, table_stream,
 )
+from incident_streams.streaming.lateness import read_late_drops, report_late_drops
 from incident_streams.streaming.sessions import final_sessions
 from incident_streams.streaming.stateful import VersionRules, session_version_stream
 
@@ -39,11 +42,13 @@ ALERT_COLUMNS = T.StructType([
 
 
 def incident_timeouts_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 5_000,
-                             grace_ms: int = DAY_MS - 5_000,
+                             grace_ms: int = DAY_MS - 5_000, max_files_per_trigger: int | None = None,
+                             name: str | None = "incident_events",
                              paths: StreamPaths | None = None) -> DataFrame:
     """Each incident session emitted once, when the stream clock passes its end plus the grace."""
     paths = paths or StreamPaths.fresh(spark, "incident-timeouts-stream")
-    src = table_stream(spark, tables_dir, "incident_events", INCIDENT_EVENT_SCHEMA)
+    src = table_stream(spark, tables_dir, name, INCIDENT_EVENT_SCHEMA,
+                       max_files_per_trigger=max_files_per_trigger)
     closed = final_sessions(src.withColumn("ts", event_time(F.col("record_ts"))), ["incidence_id"], "ts",
                             gap_ms, grace_ms, ["topic_partition", "record_offset"])
     run_to_end(file_sink(closed, paths))
@@ -223,3 +228,55 @@ INCIDENT_PATTERNS_STREAM_SQL = SESSION_PATTERNS_SQL
 MISSING_FOLLOWUP_STREAM_SQL = MISSING_FOLLOWUP_SQL
 # The applied held changelog: every report-key session whose hold has passed.
 DEBOUNCED_SESSIONS_STREAM_SQL = MISSING_FOLLOWUP_SQL.replace("WHERE n_events = 1 AND ", "WHERE ")
+
+
+def held_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Sessions held in the state of a stopped session-window stream's checkpoint.
+
+    Reads the state of the session-window operator with Spark's state-store
+    reader: one row per open session with its running ``start_ms``,
+    ``end_ms`` and ``n_events``.
+    """
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    op = meta.where(F.col("operatorName") == "sessionWindowStateStoreSaveExec").select("operatorId")
+    op_id = op.first()[0]
+    state = spark.read.format("statestore").option("operatorId", op_id).load(checkpoint)
+    return state.select(F.col("value.incidence_id").alias("incidence_id"),
+                        F.col("value.min").alias("start_ms"), F.col("value.max").alias("end_ms"),
+                        F.col("value.count").alias("n_events"))
+
+
+def open_sessions_stream(spark: SparkSession, tables_dir: str, *,
+                         paths: StreamPaths | None = None) -> DataFrame:
+    """Run the incident-timeout stream over the available input, stop it, and
+    list the sessions its checkpointed state still holds open."""
+    paths = paths or StreamPaths.fresh(spark, "open-sessions-stream")
+    incident_timeouts_stream(spark, tables_dir, paths=paths)
+    return held_sessions(spark, paths.checkpoint)
+
+
+OPEN_SESSIONS_STREAM_SQL = OPEN_SESSIONS_SQL
+
+
+LATE_DROP_COLUMNS = T.StructType([
+    T.StructField("topic_partition", T.IntegerType()), T.StructField("record_offset", T.LongType()),
+    T.StructField("incidence_id", T.LongType()), T.StructField("time_ms", T.LongType())])
+
+
+def late_drops(spark: SparkSession, folder: str, *, grace_ms: int = DAY_MS - 5_000, gap_ms: int = 5_000,
+               max_files_per_trigger: int | None = None, name: str | None = "incident_events",
+               paths: StreamPaths | None = None) -> DataFrame:
+    """The incident events that the incident-timeout stream drops as late.
+
+    Streams the incident-event files in ``folder`` with the same micro-batches
+    and watermark delay (grace minus gap) as the session stream, and returns
+    each late record with the watermark that dropped it and its batch.
+    """
+    paths = paths or StreamPaths.fresh(spark, "late-drops")
+    src = table_stream(spark, folder, name, INCIDENT_EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    recs = src.select("topic_partition", "record_offset", "incidence_id",
+                      F.unix_millis(event_time(F.col("record_ts"))).alias("time_ms"))
+    # the stream deduplicates on the record time before sessionizing, so the
+    # record time is the key that is compared with the watermark
+    report_late_drops(recs, "time_ms", grace_ms - gap_ms, paths, LATE_DROP_COLUMNS.names)
+    return read_late_drops(spark, paths, LATE_DROP_COLUMNS)

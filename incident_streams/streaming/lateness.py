@@ -1,0 +1,60 @@
+"""Which records a running session stream drops as late.
+
+A stream's stateful operators drop a record whose event-time key is at or
+behind the late-record watermark of its micro-batch; for a session window the
+key is the window's end (the record time plus the gap), for deduplication
+the record time.  The watermark moves between micro-batches: after batch
+``n`` it is the largest event time seen so far minus the delay.  Since
+streams may chain stateful operators, late records in batch ``n`` are judged
+against the watermark as it stood before batch ``n - 1`` (the epoch for the
+first two batches), one step behind the watermark used to close state.
+This job replays that rule over the same micro-batches and writes, per batch,
+the records behind it together with the watermark that dropped them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from incident_streams.streaming.common import StreamPaths, run_to_end
+
+CLOCK_SCHEMA = T.StructType([T.StructField("max_ms", T.LongType()), T.StructField("batch_id", T.LongType())])
+
+
+def report_late_drops(records: DataFrame, time_col: str, delay_ms: int, paths: StreamPaths,
+                      columns: list[str], window_ms: int = 0) -> None:
+    """Run a stream that writes the records each micro-batch would drop.
+
+    ``records`` is a stream with ``time_col`` in epoch milliseconds; a record
+    is late when ``time + window_ms <= watermark`` (``window_ms`` is the
+    session gap for a session window, 0 for a plain event-time key).  Each
+    batch writes ``<sink>/clock/batch_id=<n>`` (its largest time) and
+    ``<sink>/dropped/batch_id=<n>`` (its late records with ``watermark_ms``);
+    both overwrite their own folder, so a replayed batch writes them once.
+    """
+    spark = records.sparkSession
+    clock_dir, dropped_dir = f"{paths.sink}/clock", f"{paths.sink}/dropped"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = None
+        if batch_id > 1:
+            try:
+                earlier = (spark.read.schema(CLOCK_SCHEMA).parquet(clock_dir)
+                           .where(F.col("batch_id") < batch_id - 1).agg(F.max("max_ms")).first()[0])
+            except Exception:  # no clock written yet: the watermark is still at the epoch
+                earlier = None
+        watermark = max(0, earlier - delay_ms) if earlier is not None else 0
+        batch.agg(F.max(time_col).alias("max_ms")).write.mode("overwrite").parquet(
+            f"{clock_dir}/batch_id={batch_id}")
+        (batch.where(F.col(time_col) + F.lit(window_ms) <= F.lit(watermark))
+         .select(*columns, F.lit(watermark).cast("long").alias("watermark_ms"))
+         .write.mode("overwrite").parquet(f"{dropped_dir}/batch_id={batch_id}"))
+
+    run_to_end(records.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
+
+
+def read_late_drops(spark: SparkSession, paths: StreamPaths, schema: T.StructType) -> DataFrame:
+    fields = [*schema.fields, T.StructField("watermark_ms", T.LongType()), T.StructField("batch_id", T.LongType())]
+    return spark.read.schema(T.StructType(fields)).parquet(f"{paths.sink}/dropped")

@@ -43,3 +43,14 @@ def test_counts_sum_to_distinct_records(spark, sf001):
     from incident_streams.plans.common import incident_times
     n = incidents.session_counts(spark, sf001).agg(F.sum("n_events")).first()[0]
     assert n == incident_times(spark, sf001).count()
+
+
+def test_session_aggregate(spark, sf001, duck001):
+    assert assert_same(incidents.session_aggregate(spark, sf001), duck001, incidents.SESSION_AGGREGATE_SQL) > 0
+
+
+def test_session_aggregate_custom(spark, sf001):
+    from pyspark.sql import functions as F
+    got = incidents.session_aggregate(spark, sf001, aggregates={"n": F.count(F.lit(1))})
+    counts = incidents.session_counts(spark, sf001)
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in counts.collect()}
