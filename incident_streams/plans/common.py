@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,13 +40,26 @@ def topic_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def keyed_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``session_key`` (UTF-8 text of the record key) and ``time_ms`` (record
     time) of each distinct record with a non-null key."""
-    raw = read_table(spark, tables_dir, name, ENVELOPE_SCHEMA).select(
+    raw = read_table(spark, tables_dir, name, ENVELOPE_SCHEMA).where(F.col("record_key").isNotNull()).select(
         "topic", "topic_partition", "record_offset", "record_key", "record_ts")
-    return (distinct_records(raw)
-            .where(F.col("record_key").isNotNull())
-            .select("topic_partition", "record_offset",
-                    utf8_text("record_key").alias("session_key"),
-                    epoch_ms("record_ts").alias("time_ms")))
+    return distinct_records(raw).select(
+        "topic_partition", "record_offset", utf8_text("record_key").alias("session_key"),
+        epoch_ms("record_ts").alias("time_ms"))
+
+
+def keyed_clock(spark: SparkSession, tables_dir: str, name: str) -> Column:
+    """The largest record time of the records with a key, read from one column.
+
+    Copies share their time, so no deduplication is needed for the maximum.
+    """
+    raw = read_table(spark, tables_dir, name, ENVELOPE_SCHEMA)
+    return raw.where(F.col("record_key").isNotNull()).select(F.max(epoch_ms("record_ts"))).scalar()
+
+
+def incident_clock(spark: SparkSession, tables_dir: str) -> Column:
+    """The largest record time of the incident events, read from one column."""
+    raw = read_table(spark, tables_dir, "incident_events", INCIDENT_EVENT_SCHEMA)
+    return raw.where(F.col("incidence_id").isNotNull()).select(F.max(epoch_ms("record_ts"))).scalar()
 
 
 def incident_events(spark: SparkSession, tables_dir: str, *, columns: list[str] | None = None) -> DataFrame:
@@ -62,5 +75,5 @@ def incident_events(spark: SparkSession, tables_dir: str, *, columns: list[str]
 def incident_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct incident events keyed by incident with the record time in ms."""
     ev = incident_events(spark, tables_dir, columns=["record_ts", "incidence_id"])
-    return ev.select("topic_partition", "record_offset", "incidence_id",
-                     epoch_ms("record_ts").alias("time_ms"))
+    return ev.where(F.col("incidence_id").isNotNull()).select(
+        "topic_partition", "record_offset", "incidence_id", epoch_ms("record_ts").alias("time_ms"))

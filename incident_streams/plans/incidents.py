@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from incident_streams.operators import sessions as S
 from incident_streams.operators.patterns import session_maps
-from incident_streams.plans.common import incident_events, incident_times
+from incident_streams.plans.common import incident_clock, incident_events, incident_times
 from incident_streams.sources.topics import epoch_ms
 
 GAP_MS = 5_000
@@ -36,7 +36,7 @@ def closed_sessions(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_M
                     grace_ms: int = GAP_MS) -> DataFrame:
     """Sessions that are final: the clock (largest record time) has reached end + grace."""
     recs = incident_times(spark, tables_dir)
-    return S.closed(S.sessions(recs, KEY, "time_ms", gap_ms), S.largest_time(recs, "time_ms"), grace_ms)
+    return S.closed(S.sessions(recs, KEY, "time_ms", gap_ms), incident_clock(spark, tables_dir), grace_ms)
 
 
 def incident_timeouts(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS,
@@ -49,8 +49,7 @@ def open_sessions(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS,
                   grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
     """Sessions a stream still holds open when the input ends (end + grace > clock)."""
     recs = incident_times(spark, tables_dir)
-    return S.still_open(S.sessions(recs, KEY, "time_ms", gap_ms), S.largest_time(recs, "time_ms"),
-                        grace_ms)
+    return S.still_open(S.sessions(recs, KEY, "time_ms", gap_ms), incident_clock(spark, tables_dir), grace_ms)
 
 
 def sessionize_events(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS) -> DataFrame:
@@ -93,7 +92,7 @@ def session_summary(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_M
     ``incidence_id, start_ms, end_ms, state`` (see ``sources.sinks``).
     """
     recs = _typed_times(spark, tables_dir)
-    return S.closed(_patterns(recs, gap_ms), S.largest_time(recs, "time_ms"), grace_ms)
+    return S.closed(_patterns(recs, gap_ms), incident_clock(spark, tables_dir), grace_ms)
 
 
 def payload_time_sessions(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from incident_streams.operators import sessions as S
-from incident_streams.plans.common import INCIDENT_EVENT_SCHEMA, incident_events, topic_records
+from incident_streams.plans.common import INCIDENT_EVENT_SCHEMA, incident_events, keyed_clock, topic_records
 from incident_streams.sources.reports import ingest_reports, judge_reports, quarantine, render_line
 from incident_streams.sources.topics import (
     ENVELOPE_SCHEMA, distinct_records, epoch_ms, read_table, utf8_text,
@@ -151,7 +151,7 @@ def missing_followup_final(spark: SparkSession, tables_dir: str, *, gap_ms: int
     recs = trees.where(F.col("record_key").isNotNull()).select(
         F.col("record_key").alias("session_key"), F.col("ts_ms").alias("time_ms"))
     sess = S.sessions(recs, ["session_key"], "time_ms", gap_ms)
-    alerts = S.singletons(S.closed(sess, S.largest_time(recs, "time_ms"), grace_ms))
+    alerts = S.singletons(S.closed(sess, keyed_clock(spark, tables_dir, "tree_records"), grace_ms))
     return alerts.select("session_key", "start_ms", "end_ms", "n_events")
 
 

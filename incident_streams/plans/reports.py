@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from incident_streams.operators import sessions as S
 from incident_streams.operators.changelog import held_versions
-from incident_streams.plans.common import keyed_records
+from incident_streams.plans.common import keyed_clock, keyed_records
 
 FOLLOWUP_GAP_MS = 10_000
 FOLLOWUP_HOLD_MS = 10_000
@@ -24,7 +24,7 @@ def missing_followup(spark: SparkSession, tables_dir: str, *, gap_ms: int = FOLL
     """
     recs = keyed_records(spark, tables_dir, "report_records")
     sess = S.sessions(recs, ["session_key"], "time_ms", gap_ms)
-    alerts = S.singletons(S.closed(sess, S.largest_time(recs, "time_ms"), hold_ms))
+    alerts = S.singletons(S.closed(sess, keyed_clock(spark, tables_dir, "report_records"), hold_ms))
     return alerts.select("session_key", "start_ms", "end_ms", "n_events")
 
 

@@ -67,9 +67,18 @@ def read_topic(spark: SparkSession, source: str, *, fmt: str = "parquet",
 
 
 def distinct_records(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
-    """Collapse repeated copies of a record (same topic, partition and offset)."""
-    cols = [c for c in (identity or RECORD_ID) if c in df.columns]
-    return df.dropDuplicates(cols)
+    """Collapse repeated copies of a record (same topic, partition and offset).
+
+    Copies of a record are identical in every column, so the distinct rows of
+    ``df`` are its distinct records.  Project the columns a job needs first:
+    the deduplication is then a hash aggregate on exactly those columns,
+    combined partially before the shuffle, and filters on them reach the scan.
+    ``identity`` must be among the columns.
+    """
+    missing = [c for c in (identity or RECORD_ID) if c in df.columns]
+    if not missing:
+        raise ValueError("the record identity columns must be selected")
+    return df.distinct()
 
 
 def utf8_text(col: Column | str) -> Column:
