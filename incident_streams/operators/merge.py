@@ -44,10 +44,10 @@ def merge_sessions(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], gap
         F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
         F.sum("n_events").alias("n_events"),
         F.max(F.col("state").isNotNull()).alias("_has_state"))
-    entries = (grouped.select(*keys, "_group", "_prio", F.explode("state").alias("k", "v"))
-               .groupBy(*keys, "_group", "k").agg(F.max_by("v", "_prio").alias("v")))
+    entries = (grouped.select(*keys, "_group", "_prio", F.explode("state").alias("_mk", "_mv"))
+               .groupBy(*keys, "_group", "_mk").agg(F.max_by("_mv", "_prio").alias("_mv")))
     maps = entries.groupBy(*keys, "_group").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("k", "v")))).alias("state"))
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("_mk", "_mv")))).alias("state"))
     return (sessions.join(maps, [*keys, "_group"], "left")
             .select(*keys, "start_ms", "end_ms", "n_events",
                     F.when(F.col("_has_state"), F.coalesce("state", F.create_map().cast("map<string,int>")))

@@ -19,7 +19,7 @@ from incident_streams.plans.incidents import (
 )
 from incident_streams.plans.reports import MISSING_FOLLOWUP_SQL
 from incident_streams.plans.ingest import JSON_EVENT_INGEST_SQL, MISSING_FOLLOWUP_FINAL_SQL
-from incident_streams.sources.reports import ingest_reports, judge_reports
+from incident_streams.sources.reports import judge_reports
 from incident_streams.sources.topics import ENVELOPE_SCHEMA, RECORD_ID, utf8_text
 from incident_streams.sources.trees import parse_trees
 from incident_streams.streaming.common import (
@@ -131,14 +131,19 @@ def json_event_ingest_stream(spark: SparkSession, tables_dir: str, *,
                .dropDuplicatesWithinWatermark(RECORD_ID).drop("ts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_reports(batch).checkpoint(eager=True)
-        ingest_reports(judged.drop("rejected", "reason", "incidence_id", "event_id",
-                                   "hour", "minute", "second", "nano")) \
-            .write.mode("overwrite").parquet(f"{events_dir}/batch_id={batch_id}")
-        judged.where(F.col("rejected")).select(
-            "topic_partition", "record_offset", utf8_text("record_key").alias("record_key"),
-            utf8_text("record_value").alias("record_value"), "reason") \
-            .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        # the batch feeds two tables: judge it once and keep it for both writes
+        judged = judge_reports(batch).persist()
+        try:
+            judged.select("topic_partition", "record_offset", utf8_text("record_key").alias("record_key"),
+                          F.unix_millis("record_ts").alias("ts_ms"), "rejected", "incidence_id",
+                          "event_id", "hour", "minute", "second", "nano") \
+                .write.mode("overwrite").parquet(f"{events_dir}/batch_id={batch_id}")
+            judged.where(F.col("rejected")).select(
+                "topic_partition", "record_offset", utf8_text("record_key").alias("record_key"),
+                utf8_text("record_value").alias("record_value"), "reason") \
+                .write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        finally:
+            judged.unpersist()
 
     run_to_end(deduped.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
     return spark.read.schema(INGESTED_COLUMNS).parquet(events_dir).drop("batch_id")
