@@ -133,6 +133,13 @@ def tap(df: DataFrame, name: str = "event_tap") -> tuple[DataFrame, Observation]
     return observed, obs
 
 
+def tap_stream(df: DataFrame, name: str = "event_tap") -> DataFrame:
+    """The streaming form of :func:`tap`: each micro-batch's progress carries
+    ``rows`` and ``rows_without_type`` under ``observedMetrics[name]``."""
+    return df.observe(name, F.count(F.lit(1)).alias("rows"),
+                      F.count_if(F.col("incidence_type").isNull()).alias("rows_without_type"))
+
+
 def event_tap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed events passed through the monitoring tap, every row unchanged."""
     observed, _ = tap(read_table(spark, tables_dir, "incident_events", INCIDENT_EVENT_SCHEMA))

@@ -40,3 +40,15 @@ def test_write_topic_round_trip(spark, sf001, tmp_path):
     back = spark.read.parquet(target)
     assert norm_rows(back.collect()) == norm_rows(pub.collect())
     assert back.where(F.col("record_key").isNull()).count() == 0
+
+
+def test_tap_on_a_stream_sums_to_the_totals(spark, odd, tmp_path):
+    from incident_streams.streaming.common import StreamPaths, file_sink, run_to_end, table_stream
+    src = table_stream(spark, odd, "incident_events", INCIDENT_EVENT_SCHEMA)
+    query = run_to_end(file_sink(ingest.tap_stream(src), StreamPaths(str(tmp_path / "cp"), str(tmp_path / "out"))))
+    per_batch = [p["observedMetrics"]["event_tap"] for p in query.recentProgress
+                 if "event_tap" in p.get("observedMetrics", {})]
+    t = pq.read_table(os.path.join(odd, "incident_events.parquet")).to_pylist()
+    assert sum(m["rows"] for m in per_batch) == len(t)
+    assert sum(m["rows_without_type"] for m in per_batch) == sum(r["incidence_type"] is None for r in t)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(t)
