@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from incident_streams.functions.json import fence
+
 DEFAULT_BUCKET_MS = 60_000
 
 
@@ -89,7 +91,11 @@ def sessions(records: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int
 def session_labels(records: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int, *,
                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Each record with ``session_start_ms, session_end_ms, session_events`` of its session."""
-    keyed = _keyed(records, keys, time_col)
+    # Both branches below read the same records.  The generator fence keeps
+    # the filters that each branch implies from being pushed into the input,
+    # so both branches plan the same scan and deduplication and Spark runs
+    # them once (exchange reuse).
+    keyed = fence(_keyed(records, keys, time_col))
     frags = chain_fragments(session_fragments(keyed, keys, time_col, gap_ms, bucket_ms=bucket_ms),
                             keys, gap_ms)
     ws = Window.partitionBy(*keys, "_sid")

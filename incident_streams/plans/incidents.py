@@ -17,7 +17,7 @@ from incident_streams.plans.common import incident_clock, incident_events, incid
 from incident_streams.sources.topics import epoch_ms
 
 GAP_MS = 5_000
-# Kafka Streams' default grace: 24 h minus the gap; final results wait for it.
+# The default grace of session stores: 24 h minus the gap; final results wait for it.
 DEFAULT_GRACE_MS = 24 * 3600 * 1000 - GAP_MS
 KEY = ["incidence_id"]
 
