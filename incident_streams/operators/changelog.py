@@ -152,7 +152,8 @@ def held_versions(labelled: DataFrame, keys: Sequence[str], time_col: str, order
         *keys, F.col("session_start_ms").alias("start_ms"), t.alias("end_ms"),
         F.col("version_n").alias("n_events"))
 
-    records = labelled.select(time_col, *order)
+    # every record passed through the checkpointed scan; read them from there
+    records = scanned.select(time_col, *order)
     first_at = records.groupBy(time_col).agg(F.min(joiner).alias("first_order"))
     cand = (replaced.withColumn("x", F.col("end_ms") + F.lit(hold_ms))
             .where(F.col("x") <= F.col("j_time")))
