@@ -87,7 +87,8 @@ def missing_followup_final_stream(spark: SparkSession, tables_dir: str, *,
     return run_final_alerts(spark, tables_dir, paths or StreamPaths.fresh(spark, "final-alerts-stream"))
 
 
-def word_count_stream(spark: SparkSession, tables_dir: str, *, paths: StreamPaths | None = None) -> DataFrame:
+def word_count_stream(spark: SparkSession, tables_dir: str, *, paths: StreamPaths | None = None,
+                      name: str | None = "line_records") -> DataFrame:
     """Running word counts published as upserts per trigger; the latest per word is its total.
 
     Record ids are remembered for a bounded window so a repeated copy never
@@ -95,7 +96,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str, *, paths: StreamPath
     own folder, so a replayed trigger overwrites rather than adds.
     """
     paths = paths or StreamPaths.fresh(spark, "word-count-stream")
-    src = table_stream(spark, tables_dir, "line_records", ENVELOPE_SCHEMA)
+    src = table_stream(spark, tables_dir, name, ENVELOPE_SCHEMA)
     lines = (src.withColumn("ts", event_time(F.col("record_ts"))).withWatermark("ts", DEDUP_WINDOW)
              .dropDuplicatesWithinWatermark(RECORD_ID))
     counts = (token_rows(lines, decode_line(F.col("record_value"))).groupBy(F.col("token").alias("word"))
