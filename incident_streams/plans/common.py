@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from incident_streams.sources.reports import TIME_FIELDS, judge_reports
 from incident_streams.sources.topics import (
     ENVELOPE_SCHEMA, distinct_records, epoch_ms, read_table, utf8_text,
 )
+from incident_streams.sources.trees import parse_trees
 
 INCIDENT_EVENT_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
@@ -32,9 +34,18 @@ SESSION_STORE_SCHEMA = T.StructType([
 ])
 
 
-def topic_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Distinct records of a topic dump with the declared envelope schema."""
-    return distinct_records(read_table(spark, tables_dir, name, ENVELOPE_SCHEMA))
+def topic_records(spark: SparkSession, tables_dir: str, name: str,
+                  columns: list[str] | None = None) -> DataFrame:
+    """Distinct records of a topic dump with the declared envelope schema.
+
+    ``columns`` (the identity is always kept) are selected before the
+    deduplication, so its shuffle carries only what the job reads.
+    """
+    raw = read_table(spark, tables_dir, name, ENVELOPE_SCHEMA)
+    if columns is not None:
+        ident = ["topic", "topic_partition", "record_offset"]
+        raw = raw.select(*ident, *[c for c in columns if c not in ident])
+    return distinct_records(raw)
 
 
 def keyed_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +88,26 @@ def incident_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = incident_events(spark, tables_dir, columns=["record_ts", "incidence_id"])
     return ev.where(F.col("incidence_id").isNotNull()).select(
         "topic_partition", "record_offset", "incidence_id", epoch_ms("record_ts").alias("time_ms"))
+
+
+def judged_report_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct report records with the strict reader's verdict and typed fields.
+
+    Payloads are judged where they are read, before deduplication: copies are
+    identical and get identical verdicts, and the deduplication shuffle then
+    carries a few small columns per record instead of the payload.  Only a
+    rejected payload's text (for quarantine) travels with its row.
+    """
+    judged = judge_reports(read_table(spark, tables_dir, "report_records", ENVELOPE_SCHEMA))
+    return distinct_records(judged.select(
+        "topic", "topic_partition", "record_offset", "record_ts", "record_key", "rejected", "reason",
+        "incidence_id", "event_id", *TIME_FIELDS,
+        F.when(F.col("rejected"), F.col("record_value")).alias("record_value")))
+
+
+def parsed_tree_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct schemaless-JSON records with the extracted ids, parsed before deduplication."""
+    parsed = parse_trees(read_table(spark, tables_dir, "tree_records", ENVELOPE_SCHEMA))
+    return distinct_records(parsed.select(
+        "topic", "topic_partition", "record_offset", "record_ts", "record_key", "parsed", "reason",
+        "incidence_id", "event_id", "time_ms"))

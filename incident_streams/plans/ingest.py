@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from incident_streams.operators import sessions as S
-from incident_streams.plans.common import INCIDENT_EVENT_SCHEMA, incident_events, keyed_clock, topic_records
-from incident_streams.sources.reports import ingest_reports, judge_reports, quarantine, render_line
+from incident_streams.plans.common import (
+    INCIDENT_EVENT_SCHEMA, incident_events, judged_report_records, keyed_clock, parsed_tree_records,
+    topic_records,
+)
+from incident_streams.sources.reports import quarantined, render_line, reports_as_events
 from incident_streams.sources.topics import (
     ENVELOPE_SCHEMA, distinct_records, epoch_ms, read_table, utf8_text,
 )
-from incident_streams.sources.trees import ingest_trees, parse_trees
+from incident_streams.sources.trees import trees_as_events
 
 TEXT_TOPICS = ("report_records", "tree_records", "line_records")
 
@@ -32,20 +35,20 @@ def topic_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident reports as typed events; rejected payloads are kept and flagged."""
-    return ingest_reports(topic_records(spark, tables_dir, "report_records"))
+    return reports_as_events(judged_report_records(spark, tables_dir))
 
 
 def json_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected report payloads with the reason, for a quarantine table."""
-    return quarantine(topic_records(spark, tables_dir, "report_records"))
+    return quarantined(judged_report_records(spark, tables_dir))
 
 
 def bad_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected payloads per topic and reason across both JSON topics, with the
     number of distinct keys among them."""
-    reports = judge_reports(topic_records(spark, tables_dir, "report_records")) \
+    reports = judged_report_records(spark, tables_dir) \
         .where(F.col("rejected")).select("topic", "record_key", "reason")
-    trees = parse_trees(topic_records(spark, tables_dir, "tree_records")) \
+    trees = parsed_tree_records(spark, tables_dir) \
         .where(~F.col("parsed")).select("topic", "record_key", "reason")
     return (reports.unionByName(trees)
             .groupBy("topic", "reason")
@@ -55,7 +58,7 @@ def bad_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_tree_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Schemaless JSON events with incident id, event id and payload time extracted."""
-    return ingest_trees(topic_records(spark, tables_dir, "tree_records"))
+    return trees_as_events(parsed_tree_records(spark, tables_dir))
 
 
 def key_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,12 +67,12 @@ def key_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     The session jobs group by the message key, so such records land in
     another incident's sessions.
     """
-    reports = (judge_reports(topic_records(spark, tables_dir, "report_records"))
+    reports = (judged_report_records(spark, tables_dir)
                .where(~F.col("rejected") & F.col("record_key").isNotNull())
                .select("topic", "topic_partition", "record_offset",
                        utf8_text("record_key").alias("record_key"),
                        F.col("incidence_id").cast("long").alias("payload_id")))
-    trees = (parse_trees(topic_records(spark, tables_dir, "tree_records"))
+    trees = (parsed_tree_records(spark, tables_dir)
              .where(F.col("incidence_id").isNotNull() & F.col("record_key").isNotNull())
              .select("topic", "topic_partition", "record_offset",
                      utf8_text("record_key").alias("record_key"),
@@ -80,13 +83,13 @@ def key_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def render_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted report as a readable log line."""
-    judged = judge_reports(topic_records(spark, tables_dir, "report_records")).where(~F.col("rejected"))
+    judged = judged_report_records(spark, tables_dir).where(~F.col("rejected"))
     return judged.select("topic_partition", "record_offset", render_line(judged).alias("line"))
 
 
 def drop_null_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report records with a key (an empty key is kept), as a keyed aggregation sees them."""
-    recs = topic_records(spark, tables_dir, "report_records")
+    recs = topic_records(spark, tables_dir, "report_records", ["record_key", "record_ts"])
     return recs.where(F.col("record_key").isNotNull()).select(
         "topic_partition", "record_offset", utf8_text("record_key").alias("record_key"),
         epoch_ms("record_ts").alias("ts_ms"))
@@ -154,7 +157,7 @@ def missing_followup_final(spark: SparkSession, tables_dir: str, *, gap_ms: int
     payload still counts in its key's session.  An alert is final: it waits
     for the grace (24 h minus the gap by default) and is never retracted.
     """
-    trees = ingest_trees(topic_records(spark, tables_dir, "tree_records"))
+    trees = trees_as_events(parsed_tree_records(spark, tables_dir))
     recs = trees.where(F.col("record_key").isNotNull()).select(
         F.col("record_key").alias("session_key"), F.col("ts_ms").alias("time_ms"))
     sess = S.sessions(recs, ["session_key"], "time_ms", gap_ms)

@@ -12,8 +12,7 @@ from incident_streams.sources.topics import read_table
 
 
 def _line_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return topic_records(spark, tables_dir, "line_records").select(
-        "topic", "topic_partition", "record_offset", "record_value")
+    return topic_records(spark, tables_dir, "line_records", ["record_value"])
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,7 +78,11 @@ def judge_reports(records: DataFrame) -> DataFrame:
 
 def ingest_reports(records: DataFrame) -> DataFrame:
     """Typed events of a report topic, one row per record, rejected ones flagged."""
-    judged = judge_reports(records)
+    return reports_as_events(judge_reports(records))
+
+
+def reports_as_events(judged: DataFrame) -> DataFrame:
+    """The typed-event columns of judged report records."""
     return judged.select("topic_partition", "record_offset",
                          utf8_text("record_key").alias("record_key"),
                          epoch_ms("record_ts").alias("ts_ms"), "rejected", "incidence_id", "event_id",
@@ -87,7 +91,12 @@ def ingest_reports(records: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Rejected report payloads with their reason, for a quarantine table."""
-    judged = judge_reports(records).where(F.col("rejected"))
+    return quarantined(judge_reports(records))
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The quarantine rows of judged report records."""
+    judged = judged.where(F.col("rejected"))
     return judged.select("topic_partition", "record_offset",
                          utf8_text("record_key").alias("record_key"),
                          utf8_text("record_value").alias("record_value"), "reason")

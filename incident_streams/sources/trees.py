@@ -35,6 +35,11 @@ def parse_trees(records: DataFrame) -> DataFrame:
 
 def ingest_trees(records: DataFrame) -> DataFrame:
     """One row per record: key text, record time, whether it parsed and the extracted ids."""
-    return parse_trees(records).select(
+    return trees_as_events(parse_trees(records))
+
+
+def trees_as_events(parsed: DataFrame) -> DataFrame:
+    """The output columns of parsed tree records."""
+    return parsed.select(
         "topic_partition", "record_offset", utf8_text("record_key").alias("record_key"),
         epoch_ms("record_ts").alias("ts_ms"), "parsed", "incidence_id", "event_id", "time_ms")
