@@ -90,6 +90,17 @@ def incident_times(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic_partition", "record_offset", "incidence_id", epoch_ms("record_ts").alias("time_ms"))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that scans into fewer partitions than the cluster has cores.
+
+    Parsing runs in the scan stage; a large input scans into many tasks, but
+    one small file is a single task.  Only then are its rows dealt round-robin
+    over the cores, so the shuffle this adds is bounded by the small input.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def judged_report_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct report records with the strict reader's verdict and typed fields.
 
@@ -98,7 +109,7 @@ def judged_report_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     carries a few small columns per record instead of the payload.  Only a
     rejected payload's text (for quarantine) travels with its row.
     """
-    judged = judge_reports(read_table(spark, tables_dir, "report_records", ENVELOPE_SCHEMA))
+    judged = judge_reports(spread_small_input(read_table(spark, tables_dir, "report_records", ENVELOPE_SCHEMA)))
     return distinct_records(judged.select(
         "topic", "topic_partition", "record_offset", "record_ts", "record_key", "rejected", "reason",
         "incidence_id", "event_id", *TIME_FIELDS,
@@ -107,7 +118,7 @@ def judged_report_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parsed_tree_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct schemaless-JSON records with the extracted ids, parsed before deduplication."""
-    parsed = parse_trees(read_table(spark, tables_dir, "tree_records", ENVELOPE_SCHEMA))
+    parsed = parse_trees(spread_small_input(read_table(spark, tables_dir, "tree_records", ENVELOPE_SCHEMA)))
     return distinct_records(parsed.select(
         "topic", "topic_partition", "record_offset", "record_ts", "record_key", "parsed", "reason",
         "incidence_id", "event_id", "time_ms"))
