@@ -37,17 +37,27 @@ def report_late_drops(records: DataFrame, time_col: str, delay_ms: int, paths: S
     spark = records.sparkSession
     clock_dir, dropped_dir = f"{paths.sink}/clock", f"{paths.sink}/dropped"
 
+    # largest time per batch id; persisted per batch so that a restarted run
+    # can rebuild it, and kept here so a batch does not re-read the earlier ones
+    maxima: dict[int, int] = {}
+    loaded = {"done": False}
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if batch_id > 1:
+        if not loaded["done"]:
+            loaded["done"] = True
             try:
-                earlier = (spark.read.schema(CLOCK_SCHEMA).parquet(clock_dir)
-                           .where(F.col("batch_id") < batch_id - 1).agg(F.max("max_ms")).first()[0])
-            except Exception:  # no clock written yet: the watermark is still at the epoch
-                earlier = None
-        watermark = max(0, earlier - delay_ms) if earlier is not None else 0
-        batch.agg(F.max(time_col).alias("max_ms")).write.mode("overwrite").parquet(
+                for row in spark.read.schema(CLOCK_SCHEMA).parquet(clock_dir).collect():
+                    if row.max_ms is not None:
+                        maxima[row.batch_id] = row.max_ms
+            except Exception:  # no clock written yet: a first run
+                pass
+        earlier = [m for b, m in maxima.items() if b < batch_id - 1]
+        watermark = max(0, max(earlier) - delay_ms) if earlier else 0
+        batch_max = batch.agg(F.max(time_col)).first()[0]
+        spark.createDataFrame([(batch_max,)], "max_ms long").write.mode("overwrite").parquet(
             f"{clock_dir}/batch_id={batch_id}")
+        if batch_max is not None:
+            maxima[batch_id] = batch_max
         (batch.where(F.col(time_col) + F.lit(window_ms) <= F.lit(watermark))
          .select(*columns, F.lit(watermark).cast("long").alias("watermark_ms"))
          .write.mode("overwrite").parquet(f"{dropped_dir}/batch_id={batch_id}"))
