@@ -52,3 +52,22 @@ def test_tap_on_a_stream_sums_to_the_totals(spark, odd, tmp_path):
     assert sum(m["rows"] for m in per_batch) == len(t)
     assert sum(m["rows_without_type"] for m in per_batch) == sum(r["incidence_type"] is None for r in t)
     assert spark.read.parquet(str(tmp_path / "out")).count() == len(t)
+
+
+def test_alert_table_is_keyed(spark, sf001, tmp_path):
+    from incident_streams.plans import reports
+    from incident_streams.sources.sinks import write_keyed_table
+    alerts = reports.missing_followup(spark, sf001)
+    path = str(tmp_path / "alerts")
+    write_keyed_table(alerts.unionByName(alerts), path, ["session_key", "start_ms", "end_ms"])
+    back = spark.read.parquet(path)
+    assert norm_rows(back.collect()) == norm_rows(alerts.collect())
+
+
+def test_small_input_is_spread_over_the_cores(spark, sf001):
+    from incident_streams.plans.common import spread_small_input
+    from incident_streams.sources.topics import ENVELOPE_SCHEMA
+    raw = read_table(spark, sf001, "report_records", ENVELOPE_SCHEMA)
+    spread = spread_small_input(raw)
+    assert spread.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 2)
+    assert spread.count() == raw.count()
