@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from incident_streams.operators import sessions as S
 from incident_streams.operators.changelog import held_versions
