@@ -9,6 +9,8 @@ from incident_streams.runtime import checkpoint_root
 
 # White space as the corpus jobs see it: space and the ASCII controls tab to carriage return.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
+# Up to this many ids (8 bytes each) are broadcast.
+BROADCAST_IDS = 4_000_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -43,3 +45,14 @@ def with_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     return (ranged.withColumn("_part", part).join(F.broadcast(before), "_part")
             .withColumn(name, F.col("_before") + F.col("_row").bitwiseAND((1 << 33) - 1))
             .drop("_part", "_row", "_before"))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose doc_id is not among ``ids``; a null id there removes null ids.
+
+    Up to a few million ids are broadcast, so texts stay where they are read;
+    more are joined by a shuffle.
+    """
+    lost = pinned(ids.select(F.col("doc_id").alias("lost_id")).distinct())
+    lost = F.broadcast(lost) if lost.count() <= BROADCAST_IDS else lost
+    return docs.join(lost, docs["doc_id"].eqNullSafe(lost["lost_id"]), "left_anti")

@@ -71,8 +71,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     light = pinned(docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
                                F.crc32(text.cast("binary")).alias("text_crc32"),
                                F.struct(_leading("lang").alias("lang"), _leading("source").alias("source")).alias("meta")))
-    shared = light.groupBy("text_crc32", "size").agg(F.min("meta").alias("meta"))
-    same_meta = light.drop("meta").join(shared, ["text_crc32", "size"])
+    shared = pinned(light.groupBy("text_crc32", "size").agg(F.min("meta").alias("shared"), F.count("*").alias("n"))
+                    .filter("n > 1").drop("n"))
+    same_meta = (light.join(shared, ["text_crc32", "size"], "left")
+                 .withColumn("meta", F.coalesce("shared", "meta")).drop("shared"))
     cuts = F.array(*[F.lit(i / (1 << BITS)) for i in range(1, 1 << BITS)])
     levels = light.agg(*[F.percentile_approx(c, cuts, 10000).alias(n) for n, c in
                          (("lang", F.col("meta.lang")), ("source", F.col("meta.source")), ("size", F.col("size")))]).first()
