@@ -244,7 +244,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """
     classes = pinned(near_classes(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
     left = without_ids(docs, classes.filter("not kept"))
-    repeated = classes.filter("kept and n > 1").select(F.col("doc_id").alias("repeated_id"))
+    repeated = pinned(classes.filter("kept and n > 1").select(F.col("doc_id").alias("repeated_id")))
     if repeated.isEmpty():
         return left
     same = docs["doc_id"].eqNullSafe(repeated["repeated_id"])
