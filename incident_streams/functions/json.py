@@ -8,24 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def parse(text: Column) -> Column:
-    """One JSON value as a VARIANT, or null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Let objects name a field twice, the last value counting, as JSON readers do."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def ends_as_object(text: Column) -> Column:
-    """The text's last non-blank character closes an object.
+def parse(text: Column) -> Column:
+    """The text's JSON value as a VARIANT, or null when it isn't exactly one value.
 
-    The parser stops after the first complete value; this test rejects an
-    object followed by other text.
+    Spark's parser stops after the first complete value.  Text that follows it
+    shows when the same text is read as a list's only item and as a field: no
+    text but one value passes both.
     """
-    return F.coalesce(F.regexp_like(text, F.lit(r"\}[ \t\n\r]*$")), F.lit(False))
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when((F.size(items) == 1) & field.isNotNull(), F.get(items, F.lit(0)))
 
 
 def kind(v: Column) -> Column:
@@ -66,7 +69,7 @@ def integral_long(v: Column) -> Column:
             .when(k.startswith("DECIMAL") & F.regexp_like(as_text, F.lit(r"^-?[0-9]+(\.0*)?$")),
                   F.try_variant_get(v, "$", "bigint"))
             .when((k == "DOUBLE") & (as_double == F.floor(as_double))
-                  & (F.abs(as_double) < F.lit(9.2e18)), as_double.cast("bigint"))
+                  & (as_double >= F.lit(-(2.0 ** 63))) & (as_double < F.lit(2.0 ** 63)), as_double.cast("bigint"))
             .when((k == "STRING") & F.regexp_like(as_text, F.lit(r"^[+-]?[0-9]+$")),
                   F.regexp_replace(as_text, r"^\+", "").try_cast("bigint")))
 

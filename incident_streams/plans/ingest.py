@@ -123,14 +123,14 @@ def rekey_by_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("incidence_type", F.lit(0)).alias("incidence_type"))
 
 
-def tap(df: DataFrame, name: str = "event_tap") -> tuple[DataFrame, Observation]:
+def tap(df: DataFrame, metrics: Observation | None = None) -> tuple[DataFrame, Observation]:
     """Pass rows through unchanged while counting rows and rows without a type.
 
     The counts are gathered by ``observe`` during the job's own pass; read
-    them from the returned ``Observation`` after an action.  For a stream the
+    them from the ``Observation`` (the caller's or a new one) after an action.  For a stream the
     same metrics arrive per batch in the query progress.
     """
-    obs = Observation(name)
+    obs = metrics or Observation("event_tap")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
                           F.count_if(F.col("incidence_type").isNull()).alias("rows_without_type"))
     return observed, obs
@@ -143,9 +143,13 @@ def tap_stream(df: DataFrame, name: str = "event_tap") -> DataFrame:
                       F.count_if(F.col("incidence_type").isNull()).alias("rows_without_type"))
 
 
-def event_tap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed events passed through the monitoring tap, every row unchanged."""
-    observed, _ = tap(read_table(spark, tables_dir, "incident_events", INCIDENT_EVENT_SCHEMA))
+def event_tap(spark: SparkSession, tables_dir: str, *, metrics: Observation | None = None) -> DataFrame:
+    """Typed events passed through the monitoring tap, every row unchanged.
+
+    The caller's ``metrics`` hold the row count and the count of rows without a
+    type once an action has read all rows.
+    """
+    observed, _ = tap(read_table(spark, tables_dir, "incident_events", INCIDENT_EVENT_SCHEMA), metrics)
     return observed
 
 

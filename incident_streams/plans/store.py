@@ -10,6 +10,7 @@ from incident_streams.operators.merge import merge_sessions
 from incident_streams.operators.patterns import session_maps
 from incident_streams.plans.common import SESSION_STORE_SCHEMA, incident_events
 from incident_streams.plans.incidents import GAP_MS
+from incident_streams.runtime import checkpoint_root
 from incident_streams.sources.topics import read_table
 
 WINDOW = ["incidence_id", "start_ms", "end_ms"]
@@ -52,9 +53,30 @@ def session_merge(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS)
     return merge_sessions(stored, fresh, ["incidence_id"], gap_ms)
 
 
-def write_back(merged: DataFrame, path: str) -> None:
-    """Write the merged sessions as the new store table, replacing the windows they absorbed."""
-    merged.write.mode("overwrite").parquet(path)
+def merge_changes(store: DataFrame, merged: DataFrame) -> DataFrame:
+    """What turns a session-store changelog's sessions into the merged ones.
+
+    A delete for each stored window that a merged session replaces, and an
+    upsert for each new or changed one, under offsets above the store's.
+    """
+    before = compact_store(store)
+    gone = before.join(merged, WINDOW, "left_anti").select(
+        *WINDOW, F.lit(None).cast("long").alias("n_events"), F.lit(None).cast("map<string,int>").alias("state"))
+    same = before.select(*WINDOW, F.col("n_events").alias("_n"), F.map_entries("state").alias("_state"))
+    changed = (merged.join(same, WINDOW, "left")
+               .where(~(F.col("n_events").eqNullSafe(F.col("_n"))
+                        & F.array_sort(F.map_entries("state")).eqNullSafe(F.array_sort("_state"))))
+               .select(*WINDOW, "n_events", "state"))
+    last = store.agg(F.coalesce(F.max("record_offset"), F.lit(-1)).alias("last")).scalar()
+    return gone.unionByName(changed).select(
+        F.lit(0).alias("topic_partition"), (last + 1 + F.monotonically_increasing_id()).alias("record_offset"),
+        F.timestamp_millis("end_ms").alias("record_ts"), *WINDOW, "n_events", "state")
+
+
+def write_back(store: DataFrame, merged: DataFrame, path: str) -> None:
+    """Append the changes that merging made to the store's changelog, a folder of Parquet files."""
+    checkpoint_root(store.sparkSession)
+    merge_changes(store, merged).checkpoint().write.mode("append").parquet(path)
 
 
 # Reference SQL for the jobs above.

@@ -30,8 +30,6 @@ from incident_streams.streaming.sessions import final_sessions
 from incident_streams.streaming.stateful import VersionRules, session_version_stream
 
 DAY_MS = 24 * 3600 * 1000
-# How long a record id is remembered to drop repeated copies (stragglers arrive up to 30 h late).
-DEDUP_WINDOW = "48 hours"
 
 SESSION_COLUMNS = T.StructType([
     T.StructField("incidence_id", T.LongType()), T.StructField("start_ms", T.LongType()),
@@ -44,13 +42,13 @@ ALERT_COLUMNS = T.StructType([
 def incident_timeouts_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 5_000,
                              grace_ms: int = DAY_MS - 5_000, max_files_per_trigger: int | None = None,
                              name: str | None = "incident_events",
-                             paths: StreamPaths | None = None) -> DataFrame:
+                             paths: StreamPaths | None = None, plain_counts: bool = False) -> DataFrame:
     """Each incident session emitted once, when the stream clock passes its end plus the grace."""
     paths = paths or StreamPaths.fresh(spark, "incident-timeouts-stream")
     src = table_stream(spark, tables_dir, name, INCIDENT_EVENT_SCHEMA,
                        max_files_per_trigger=max_files_per_trigger)
     closed = final_sessions(src.withColumn("ts", event_time(F.col("record_ts"))), ["incidence_id"], "ts",
-                            gap_ms, grace_ms, ["topic_partition", "record_offset"])
+                            gap_ms, grace_ms, ["topic_partition", "record_offset"], plain_counts=plain_counts)
     run_to_end(file_sink(closed, paths))
     return spark.read.schema(SESSION_COLUMNS).parquet(paths.sink)
 
@@ -91,14 +89,13 @@ def word_count_stream(spark: SparkSession, tables_dir: str, *, paths: StreamPath
                       name: str | None = "line_records") -> DataFrame:
     """Running word counts published as upserts per trigger; the latest per word is its total.
 
-    Record ids are remembered for a bounded window so a repeated copy never
-    counts twice, also across a restart; each trigger's upserts go to their
+    Record ids are kept in the stream's state, so a repeated copy never counts
+    twice and no line is too late to count; each trigger's upserts go to their
     own folder, so a replayed trigger overwrites rather than adds.
     """
     paths = paths or StreamPaths.fresh(spark, "word-count-stream")
     src = table_stream(spark, tables_dir, name, ENVELOPE_SCHEMA)
-    lines = (src.withColumn("ts", event_time(F.col("record_ts"))).withWatermark("ts", DEDUP_WINDOW)
-             .dropDuplicatesWithinWatermark(RECORD_ID))
+    lines = src.dropDuplicates(RECORD_ID)
     counts = (token_rows(lines, decode_line(F.col("record_value"))).groupBy(F.col("token").alias("word"))
               .agg(F.count(F.lit(1)).alias("n")))
     run_to_end(batch_overwrite_sink(counts, paths, mode="update"))
@@ -128,8 +125,7 @@ def json_event_ingest_stream(spark: SparkSession, tables_dir: str, *,
     paths = paths or StreamPaths.fresh(spark, "report-ingest-stream")
     events_dir, quarantine_dir = f"{paths.sink}/events", f"{paths.sink}/quarantine"
     src = table_stream(spark, tables_dir, "report_records", ENVELOPE_SCHEMA)
-    deduped = (src.withColumn("ts", event_time(F.col("record_ts"))).withWatermark("ts", DEDUP_WINDOW)
-               .dropDuplicatesWithinWatermark(RECORD_ID).drop("ts"))
+    deduped = src.dropDuplicates(RECORD_ID)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # the batch feeds two tables: judge it once and keep it for both writes
@@ -257,7 +253,7 @@ def open_sessions_stream(spark: SparkSession, tables_dir: str, *,
     """Run the incident-timeout stream over the available input, stop it, and
     list the sessions its checkpointed state still holds open."""
     paths = paths or StreamPaths.fresh(spark, "open-sessions-stream")
-    incident_timeouts_stream(spark, tables_dir, paths=paths)
+    incident_timeouts_stream(spark, tables_dir, paths=paths, plain_counts=True)
     return held_sessions(spark, paths.checkpoint)
 
 
@@ -269,20 +265,19 @@ LATE_DROP_COLUMNS = T.StructType([
     T.StructField("incidence_id", T.LongType()), T.StructField("time_ms", T.LongType())])
 
 
-def late_drops(spark: SparkSession, folder: str, *, grace_ms: int = DAY_MS - 5_000, gap_ms: int = 5_000,
+def late_drops(spark: SparkSession, folder: str, *, grace_ms: int = DAY_MS - 5_000,
                max_files_per_trigger: int | None = None, name: str | None = "incident_events",
                paths: StreamPaths | None = None) -> DataFrame:
     """The incident events that the incident-timeout stream drops as late.
 
     Streams the incident-event files in ``folder`` with the same micro-batches
-    and watermark delay (grace minus gap) as the session stream, and returns
+    as the session stream, and returns
     each late record with the watermark that dropped it and its batch.
     """
     paths = paths or StreamPaths.fresh(spark, "late-drops")
     src = table_stream(spark, folder, name, INCIDENT_EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
     recs = src.select("topic_partition", "record_offset", "incidence_id",
                       F.unix_millis(event_time(F.col("record_ts"))).alias("time_ms"))
-    # the stream deduplicates on the record time before sessionizing, so the
-    # record time is the key that is compared with the watermark
-    report_late_drops(recs, "time_ms", grace_ms - gap_ms, paths, LATE_DROP_COLUMNS.names)
+    # a record is late once its time plus the gap is behind the watermark, which trails by grace minus gap
+    report_late_drops(recs, "time_ms", grace_ms, paths, LATE_DROP_COLUMNS.names)
     return read_late_drops(spark, paths, LATE_DROP_COLUMNS)

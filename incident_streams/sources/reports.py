@@ -41,7 +41,8 @@ def judge_reports(records: DataFrame) -> DataFrame:
     """
     raw = F.col("record_value")
     text = raw.cast("string")
-    df = records.withColumn("_v", F.when(F.is_valid_utf8(text) & J.ends_as_object(text), J.parse(text)))
+    J.allow_repeated_fields(records.sparkSession)
+    df = records.withColumn("_v", F.when(F.is_valid_utf8(text), J.parse(text)))
     df = df.withColumn("_f", J.fields(F.col("_v")))
     f = F.col("_f")
     ts = f["timestamp"]
@@ -106,11 +107,11 @@ def time_of_day_text(hour: Column, minute: Column, second: Column, nano: Column)
     """``HH:MM``, ``HH:MM:SS`` or ``HH:MM:SS`` with 3, 6 or 9 fraction digits:
     the shortest form that shows the time exactly."""
     def two(c: Column) -> Column:
-        return F.lpad(c.cast("string"), 2, "0")
+        return F.format_string("%02d", c)
 
     base = F.concat(two(hour), F.lit(":"), two(minute))
     with_sec = F.concat(base, F.lit(":"), two(second))
-    nano9 = F.lpad(nano.cast("string"), 9, "0")
+    nano9 = F.format_string("%09d", nano)
     return (F.when((second == 0) & (nano == 0), base)
             .when(nano == 0, with_sec)
             .when(nano % 1_000_000 == 0, F.concat(with_sec, F.lit("."), F.substring(nano9, 1, 3)))

@@ -99,8 +99,8 @@ def utc_epoch_ms(col: Column | str) -> Column:
     Independent of the session time zone; sub-millisecond digits are cut.
     """
     c = F.col(col) if isinstance(col, str) else col
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-    return F.floor(micros / F.lit(1000)).cast("long")
+    minutes = (F.unix_date(c.cast("date")).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * 60_000 + F.floor(F.extract(F.lit("SECONDS"), c) * 1000)
 
 
 def envelope(df: DataFrame) -> DataFrame:

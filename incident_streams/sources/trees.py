@@ -20,6 +20,7 @@ def parse_trees(records: DataFrame) -> DataFrame:
     """Add ``tree`` (VARIANT), ``parsed``, ``reason`` and the three extracted ids."""
     raw = F.col("record_value")
     text = raw.cast("string")
+    J.allow_repeated_fields(records.sparkSession)
     df = records.withColumn("tree", F.when(F.is_valid_utf8(text), J.parse(text)))
     fields = J.fields(F.col("tree"))
     reason = (F.when(raw.isNull(), F.lit("null")).when(F.length(raw) == 0, F.lit("empty"))

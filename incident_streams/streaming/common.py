@@ -27,13 +27,23 @@ class StreamPaths:
 
 def table_stream(spark: SparkSession, folder: str, name: str | None, schema: T.StructType, *,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``<name>*.parquet`` in ``folder`` (every
-    Parquet file when ``name`` is None), oldest first, with a declared schema."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name or ''}*.parquet"))
+    """Stream the table ``<name>.parquet`` of ``folder``, oldest file first, with a declared schema.
+
+    The table is one file or a folder of part files.  Without a name, every
+    Parquet file in ``folder`` is read.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if name and _is_folder(spark, f"{folder}/{name}.parquet"):
+        return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.option("pathGlobFilter", f"{name}.parquet" if name else "*.parquet").parquet(folder)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(where)
 
 
 def kafka_stream(spark: SparkSession, topic: str, servers: str, *,

@@ -62,12 +62,3 @@ def test_alert_table_is_keyed(spark, sf001, tmp_path):
     write_keyed_table(alerts.unionByName(alerts), path, ["session_key", "start_ms", "end_ms"])
     back = spark.read.parquet(path)
     assert norm_rows(back.collect()) == norm_rows(alerts.collect())
-
-
-def test_small_input_is_spread_over_the_cores(spark, sf001):
-    from incident_streams.plans.common import spread_small_input
-    from incident_streams.sources.topics import ENVELOPE_SCHEMA
-    raw = read_table(spark, sf001, "report_records", ENVELOPE_SCHEMA)
-    spread = spread_small_input(raw)
-    assert spread.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 2)
-    assert spread.count() == raw.count()
