@@ -27,7 +27,7 @@ from incident_streams.runtime import ship_package
 # Unicode white space.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Entries kept of words and fragments seen, and the longest word that is kept.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 LONGEST_KEPT = 48
 
 
@@ -59,7 +59,7 @@ class Encoder:
         self.letters = byte_letters()
         # Neighbouring letters inside any token; all other pairs are certain cuts.
         inside = (t.removesuffix(self.suffix) for t in self.vocabulary)
-        self.joined = {t[i:i + 2] for t in inside for i in range(len(t) - 1)}
+        self.joined = {pair for t in inside for pair in zip(t, t[1:])}
         self.words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         marks = sorted(self.special, key=len, reverse=True)
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, marks)) + ")") if marks else None
@@ -114,13 +114,14 @@ class Encoder:
 
     def _chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of a text without white space."""
-        plain = "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
+        ascii_only = chunk.isascii()  # then lower case has no exceptions and bytes stand for themselves
+        plain = chunk.lower() if ascii_only else "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
         ids: list[int] = []
         for word in self.words.findall(plain):
-            letters = "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
+            letters = word if ascii_only and word.isprintable() else "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
             start = 0
-            for cut in range(1, len(letters)):
-                if letters[cut - 1:cut + 1] not in self.joined:
+            for cut, pair in enumerate(zip(letters, letters[1:]), 1):
+                if pair not in self.joined:
                     ids += self._fragment(letters[start:cut], False)
                     start = cut
             ids += self._fragment(letters[start:], True)

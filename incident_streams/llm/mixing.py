@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incident_streams.llm.common import WORD, read_table, with_position
+from incident_streams.llm.common import WORD, pinned, read_table, with_position
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -58,8 +58,8 @@ def draw_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     source and add nothing.  Repeated rows are drawn one by one.  The offset
     comes from the seed and the source's name, so reruns agree.
     """
-    sizes = docs.select("doc_id", "source",
-                        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sizes = pinned(docs.select("doc_id", "source",
+                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     placed = with_position(sizes, [F.col("source").asc_nulls_last(), F.col("size"), F.col("doc_id")], "at")
     targets = source_targets(placed, weights, share, most)
     unit = 1 << UNIT_BITS
