@@ -100,7 +100,7 @@ def utc_epoch_ms(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     minutes = (F.unix_date(c.cast("date")).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
-    return minutes * 60_000 + F.floor(F.extract(F.lit("SECONDS"), c) * 1000)
+    return minutes * 60_000 + F.floor(F.extract(F.lit("SECONDS"), c) * 1000).cast("long")
 
 
 def envelope(df: DataFrame) -> DataFrame:
