@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from incident_streams.operators import sessions as S
 from incident_streams.operators.patterns import session_maps
 from incident_streams.plans.common import incident_clock, incident_events, incident_times
+from incident_streams.runtime import checkpoint_root, scratch_path
+from incident_streams.sources.sinks import published, write_session_summary
 from incident_streams.sources.topics import epoch_ms
 
 GAP_MS = 5_000
@@ -40,9 +42,9 @@ def closed_sessions(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_M
 
 
 def incident_timeouts(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS,
-                      grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
-    """Every closed session with its record count, as the timeouts sink receives them."""
-    return closed_sessions(spark, tables_dir, gap_ms=gap_ms, grace_ms=grace_ms)
+                      grace_ms: int = DEFAULT_GRACE_MS, output: str | None = None) -> DataFrame:
+    """Every closed session with its record count, written to the timeouts sink."""
+    return published(closed_sessions(spark, tables_dir, gap_ms=gap_ms, grace_ms=grace_ms), "incident-timeouts", output)
 
 
 def open_sessions(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS,
@@ -84,15 +86,19 @@ def session_patterns(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_
 
 
 def session_summary(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS,
-                    grace_ms: int = DEFAULT_GRACE_MS) -> DataFrame:
-    """Closed sessions with both their record count and their type map.
+                    grace_ms: int = DEFAULT_GRACE_MS, output: str | None = None) -> DataFrame:
+    """Closed sessions with both their record count and their type map, written to two sinks.
 
-    One read of the events feeds both figures; the count sink takes
-    ``incidence_id, start_ms, end_ms, n_events`` and the pattern sink
-    ``incidence_id, start_ms, end_ms, state`` (see ``sources.sinks``).
+    One read of the events feeds both: ``counts`` under ``output`` takes
+    ``incidence_id, start_ms, end_ms, n_events`` and ``patterns`` takes
+    ``incidence_id, start_ms, end_ms, state``.  The clock is the latest end of
+    a session, which is the largest record time.
     """
-    recs = _typed_times(spark, tables_dir)
-    return S.closed(_patterns(recs, gap_ms), incident_clock(spark, tables_dir), grace_ms)
+    checkpoint_root(spark)
+    every = _patterns(_typed_times(spark, tables_dir).where(F.col("incidence_id").isNotNull()), gap_ms).checkpoint()
+    closed = S.closed(every, every.select(F.max("end_ms")).scalar(), grace_ms)
+    path = output or scratch_path(spark, "session-summary")
+    return write_session_summary(closed, f"{path}/counts", f"{path}/patterns")
 
 
 def payload_time_sessions(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS,

@@ -10,7 +10,9 @@ from incident_streams.plans.common import (
     INCIDENT_EVENT_SCHEMA, incident_events, judged_report_records, keyed_clock, parsed_tree_records,
     topic_records,
 )
+from incident_streams.sources.avro_messages import decode_messages
 from incident_streams.sources.reports import quarantined, render_line, reports_as_events
+from incident_streams.sources.sinks import published
 from incident_streams.sources.topics import (
     ENVELOPE_SCHEMA, distinct_records, epoch_ms, read_table, utf8_text,
 )
@@ -38,9 +40,9 @@ def json_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports_as_events(judged_report_records(spark, tables_dir))
 
 
-def json_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected report payloads with the reason, for a quarantine table."""
-    return quarantined(judged_report_records(spark, tables_dir))
+def json_event_quarantine(spark: SparkSession, tables_dir: str, *, output: str | None = None) -> DataFrame:
+    """Rejected report payloads with the reason, written to a quarantine table."""
+    return published(quarantined(judged_report_records(spark, tables_dir)), "report-quarantine", output)
 
 
 def bad_payload_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +116,16 @@ def avro_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                      epoch_ms("record_ts").alias("ts_ms"))
 
 
+def avro_message_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event topic's Avro messages as typed events; unreadable ones are kept and flagged.
+
+    Messages are decoded where they are read, so deduplication shuffles numbers only.
+    """
+    messages = read_table(spark, tables_dir, "event_messages", ENVELOPE_SCHEMA)
+    return distinct_records(decode_messages(messages.select(
+        "topic_partition", "record_offset", epoch_ms("record_ts").alias("ts_ms"), "record_value")))
+
+
 def rekey_by_incident(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event keyed by the incident id from its payload, for the keyed session jobs."""
     ev = incident_events(spark, tables_dir)
@@ -154,19 +166,20 @@ def event_tap(spark: SparkSession, tables_dir: str, *, metrics: Observation | No
 
 
 def missing_followup_final(spark: SparkSession, tables_dir: str, *, gap_ms: int = 10_000,
-                           grace_ms: int = 24 * 3600 * 1000 - 10_000) -> DataFrame:
+                           grace_ms: int = 24 * 3600 * 1000 - 10_000, output: str | None = None) -> DataFrame:
     """Final alerts from the schemaless topic: closed single-record sessions of the record key.
 
     Payloads are parsed into JSON trees at the source, but a null or broken
     payload still counts in its key's session.  An alert is final: it waits
     for the grace (24 h minus the gap by default) and is never retracted.
+    Alerts are written to ``output``.
     """
     trees = trees_as_events(parsed_tree_records(spark, tables_dir))
     recs = trees.where(F.col("record_key").isNotNull()).select(
         F.col("record_key").alias("session_key"), F.col("ts_ms").alias("time_ms"))
     sess = S.sessions(recs, ["session_key"], "time_ms", gap_ms)
     alerts = S.singletons(S.closed(sess, keyed_clock(spark, tables_dir, "tree_records"), grace_ms))
-    return alerts.select("session_key", "start_ms", "end_ms", "n_events")
+    return published(alerts.select("session_key", "start_ms", "end_ms", "n_events"), "final-alerts", output)
 
 
 

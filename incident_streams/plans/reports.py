@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from incident_streams.operators import sessions as S
 from incident_streams.operators.changelog import held_versions
 from incident_streams.plans.common import keyed_clock, keyed_records
+from incident_streams.sources.sinks import published
 
 FOLLOWUP_GAP_MS = 10_000
 FOLLOWUP_HOLD_MS = 10_000
 
 
-def missing_followup(spark: SparkSession, tables_dir: str, *, gap_ms: int = FOLLOWUP_GAP_MS,
-                     hold_ms: int = FOLLOWUP_HOLD_MS) -> DataFrame:
+def followup_alerts(spark: SparkSession, tables_dir: str, *, gap_ms: int = FOLLOWUP_GAP_MS,
+                    hold_ms: int = FOLLOWUP_HOLD_MS) -> DataFrame:
     """Reports that got no follow-up within the gap.
 
     Sessions are built per record key (the decoded message key; the payload
@@ -27,6 +28,11 @@ def missing_followup(spark: SparkSession, tables_dir: str, *, gap_ms: int = FOLL
     return alerts.select("session_key", "start_ms", "end_ms", "n_events")
 
 
+def missing_followup(spark: SparkSession, tables_dir: str, *, output: str | None = None, **times: int) -> DataFrame:
+    """The alerts of :func:`followup_alerts`, written to an alert table."""
+    return published(followup_alerts(spark, tables_dir, **times), "followup-alerts", output)
+
+
 # Reference result of missing_followup, by numbering sessions with lag and a running sum.
 MISSING_FOLLOWUP_SQL = """
 WITH rec AS (

@@ -10,8 +10,8 @@ def physical(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [reports.missing_followup, incidents.session_counts,
-                                 incidents.incident_timeouts, incidents.session_patterns])
+@pytest.mark.parametrize("job", [reports.followup_alerts, incidents.session_counts,
+                                 incidents.closed_sessions, incidents.session_patterns])
 def test_no_python_and_few_shuffles(spark, sf001, job):
     plan = physical(job(spark, sf001))
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -20,6 +20,6 @@ def test_no_python_and_few_shuffles(spark, sf001, job):
 
 
 def test_flagship_pushes_the_key_filter_to_the_scan(spark, sf001):
-    plan = reports.missing_followup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = reports.followup_alerts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(record_ts), IsNotNull(record_key)]" in plan \
         or "IsNotNull(record_key)" in plan.split("Scan parquet")[1]

@@ -3,11 +3,13 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from incident_streams.plans import incidents, ingest
+from incident_streams.plans import incidents, ingest, publish, reports
 from incident_streams.plans.common import INCIDENT_EVENT_SCHEMA
-from incident_streams.sources.sinks import write_session_summary, write_topic
+from incident_streams.sources.sinks import write_topic
 from incident_streams.sources.topics import read_table
 from tests.util import norm_rows
 
@@ -22,9 +24,8 @@ def test_tap_counts_in_the_same_pass(spark, odd):
 
 
 def test_session_summary_two_sinks(spark, sf001, tmp_path):
-    summary = incidents.session_summary(spark, sf001)
+    summary = incidents.session_summary(spark, sf001, output=str(tmp_path))
     counts, patterns = str(tmp_path / "counts"), str(tmp_path / "patterns")
-    write_session_summary(summary, counts, patterns)
     c = spark.read.parquet(counts)
     p = spark.read.parquet(patterns)
     assert c.count() == p.count() == summary.count()
@@ -62,3 +63,16 @@ def test_alert_table_is_keyed(spark, sf001, tmp_path):
     write_keyed_table(alerts.unionByName(alerts), path, ["session_key", "start_ms", "end_ms"])
     back = spark.read.parquet(path)
     assert norm_rows(back.collect()) == norm_rows(alerts.collect())
+
+
+def test_jobs_write_what_they_return(spark, sf001, tmp_path):
+    """Each publishing job leaves its rows in the sink it was given, and never replaces an earlier one."""
+    jobs = {"alerts": reports.missing_followup, "timeouts": incidents.incident_timeouts,
+            "final": ingest.missing_followup_final, "quarantine": ingest.json_event_quarantine,
+            "beans": publish.json_event_publish, "flat": publish.flat_json_publish}
+    for name, job in jobs.items():
+        sink = str(tmp_path / name)
+        rows = job(spark, sf001, output=sink).collect()
+        assert rows and norm_rows(rows) == norm_rows(spark.read.parquet(sink).collect())
+    with pytest.raises(AnalysisException):
+        reports.missing_followup(spark, sf001, output=str(tmp_path / "alerts"))
