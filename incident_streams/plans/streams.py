@@ -19,6 +19,7 @@ from incident_streams.plans.incidents import (
 )
 from incident_streams.plans.reports import MISSING_FOLLOWUP_SQL
 from incident_streams.plans.ingest import JSON_EVENT_INGEST_SQL, MISSING_FOLLOWUP_FINAL_SQL
+from incident_streams.sources.avro_messages import decode_messages
 from incident_streams.sources.reports import judge_reports
 from incident_streams.sources.topics import ENVELOPE_SCHEMA, RECORD_ID, utf8_text
 from incident_streams.sources.trees import parse_trees
@@ -30,6 +31,9 @@ from incident_streams.streaming.sessions import final_sessions
 from incident_streams.streaming.stateful import VersionRules, session_version_stream
 
 DAY_MS = 24 * 3600 * 1000
+# How far one topic partition may run behind another.  Stream time follows the fastest one, so
+# streams that can retract keep their sessions open that much longer than the grace.
+PARTITION_SKEW_MS = DAY_MS
 
 SESSION_COLUMNS = T.StructType([
     T.StructField("incidence_id", T.LongType()), T.StructField("start_ms", T.LongType()),
@@ -190,7 +194,7 @@ def session_changelog_stream(spark: SparkSession, tables_dir: str, *, gap_ms: in
     incident they give the session counts of the records read.
     """
     paths = paths or StreamPaths.fresh(spark, "session-changelog-stream")
-    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms)
+    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms + PARTITION_SKEW_MS)
     rows = _run_versions(spark, _incident_records(spark, tables_dir), "incidence_id", rules, paths)
     return _applied(spark, rows, "incidence_id", False)
 
@@ -200,7 +204,7 @@ def incident_patterns_stream(spark: SparkSession, tables_dir: str, *, gap_ms: in
                              paths: StreamPaths | None = None) -> DataFrame:
     """Type-map versions published unsuppressed as records arrive; returns the applied table."""
     paths = paths or StreamPaths.fresh(spark, "incident-patterns-stream")
-    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms, with_state=True)
+    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms + PARTITION_SKEW_MS, with_state=True)
     rows = _run_versions(spark, _incident_records(spark, tables_dir), "incidence_id", rules, paths)
     return _applied(spark, rows, "incidence_id", True)
 
@@ -211,7 +215,7 @@ def debounced_sessions_stream(spark: SparkSession, tables_dir: str, *, gap_ms: i
     """Session versions of report keys held for ``hold_ms`` of stream time, published if
     unchanged and retracted when a late record joins; returns the applied table."""
     paths = paths or StreamPaths.fresh(spark, "debounced-sessions-stream")
-    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms, hold_ms=hold_ms)
+    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms + PARTITION_SKEW_MS, hold_ms=hold_ms)
     rows = _run_versions(spark, _report_records(spark, tables_dir), "session_key", rules, paths)
     return _applied(spark, rows, "session_key", False)
 
@@ -222,9 +226,11 @@ def missing_followup_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int
     """Alerts for reports without follow-up, published after the hold and retracted
     when a later record joins the session; returns the applied alert table."""
     paths = paths or StreamPaths.fresh(spark, "missing-followup-stream")
-    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms, hold_ms=hold_ms, singletons_only=True)
+    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms + PARTITION_SKEW_MS, hold_ms=hold_ms, singletons_only=True)
     rows = _run_versions(spark, _report_records(spark, tables_dir), "session_key", rules, paths)
     return _applied(spark, rows, "session_key", False)
+
+
 SESSION_CHANGELOG_STREAM_SQL = SESSION_COUNTS_SQL
 INCIDENT_PATTERNS_STREAM_SQL = SESSION_PATTERNS_SQL
 MISSING_FOLLOWUP_STREAM_SQL = MISSING_FOLLOWUP_SQL
@@ -232,6 +238,55 @@ MISSING_FOLLOWUP_STREAM_SQL = MISSING_FOLLOWUP_SQL
 DEBOUNCED_SESSIONS_STREAM_SQL = MISSING_FOLLOWUP_SQL.replace("WHERE n_events = 1 AND ", "WHERE ")
 
 
+def _message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """The event topic's Avro messages as a stream of typed events, unreadable ones with their bytes."""
+    src = table_stream(spark, tables_dir, "event_messages", ENVELOPE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    return decode_messages(src.select("topic_partition", "record_offset", event_time(F.col("record_ts")).alias("ts"),
+                                      "record_value", F.col("record_value").alias("message")))
+
+
+def incident_monitor_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 5_000, grace_ms: int = DAY_MS - 5_000,
+                            max_files_per_trigger: int | None = None, paths: StreamPaths | None = None) -> DataFrame:
+    """The whole incident monitor on the topic of Avro messages.
+
+    One session stream feeds two sinks under ``paths.sink``: ``counts`` gets each
+    session's record count once, when it closes; ``patterns`` gets the versions
+    of its type map as records arrive, and deletes for the windows they replace.
+    Each micro-batch writes its own folders, so a replayed one repeats nothing.
+    Unreadable messages go to ``quarantine`` by a stream with its own checkpoint.
+    Returns the current sessions: type map, and the count of those that closed.
+    """
+    paths = paths or StreamPaths.fresh(spark, "incident-monitor-stream")
+    unreadable = _message_stream(spark, tables_dir, max_files_per_trigger).where("rejected")
+    run_to_end(file_sink(unreadable.select("topic_partition", "record_offset", "ts", "message"),
+                         StreamPaths(f"{paths.checkpoint}/quarantine", f"{paths.sink}/quarantine")))
+
+    events = _message_stream(spark, tables_dir, max_files_per_trigger).where("not rejected").select(
+        "incidence_id", "topic_partition", "record_offset", "ts", F.unix_millis("ts").alias("time_ms"),
+        F.col("time_ms").alias("entry_time"), F.col("incidence_type").alias("entry_value"))
+    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms, with_state=True, final_counts=True)
+    versions = session_version_stream(events, "incidence_id", rules)
+    counts, patterns = f"{paths.sink}/counts", f"{paths.sink}/patterns"
+    window = ["incidence_id", "start_ms", "end_ms"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            final = rows.where("op = 'final'").select(*window, "n_events")
+            final.write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+            changes = rows.where("op <> 'final'").select(*window, "seq", "op", "state")
+            changes.write.mode("overwrite").parquet(f"{patterns}/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+    run_to_end(versions.writeStream.foreachBatch(write).option("checkpointLocation", f"{paths.checkpoint}/sessions"))
+    fields = {f.name: f for f in versions.schema.fields}
+    current = apply_changelog(None, read_batches(spark, patterns, T.StructType(
+        [fields[c] for c in (*window, "seq", "op", "state")])), window, ["state"])
+    closed = read_batches(spark, counts, SESSION_COLUMNS).drop("batch_id")
+    return current.join(closed, window, "left").select(*window, "n_events", "state")
+
+
 def held_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Sessions held in the state of a stopped session-window stream's checkpoint.
 
