@@ -13,7 +13,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import regex
@@ -42,7 +42,8 @@ class Encoder:
     """Encodes texts with a word-based BPE vocabulary: lower case, white space dropped.
 
     ``spec`` is the tokenizer's JSON text.  Supported are files whose words end
-    in a suffix and in which every merge makes a token of its own.
+    in a suffix, in which every merge makes a token of its own, and whose pattern
+    takes a run of letters as one word.
     """
 
     def __init__(self, spec: str):
@@ -76,21 +77,17 @@ class Encoder:
         symbols = list(fragment)
         if ends_word:
             symbols[-1] += self.suffix
-        never = len(self.ranks)
-
-        def rank(i: int) -> int:
-            return self.ranks.get((symbols[i], symbols[i + 1]), never)
-
-        ranks = [self.ranks.get(pair, never) for pair in zip(symbols, symbols[1:])]
+        never, rank = len(self.ranks), self.ranks.get
+        ranks = [rank(pair, never) for pair in zip(symbols, symbols[1:])]
         while ranks and (low := min(ranks)) < never:
             at = ranks.index(low)
             if low not in ranks[at + 1:]:
-                symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+                joined = symbols[at] = symbols[at] + symbols.pop(at + 1)
                 del ranks[at]
                 if at:
-                    ranks[at - 1] = rank(at - 1)
+                    ranks[at - 1] = rank((symbols[at - 1], joined), never)
                 if at < len(ranks):
-                    ranks[at] = rank(at)
+                    ranks[at] = rank((joined, symbols[at + 1]), never)
                 continue
             merged, i = [], 0
             while i < len(symbols):
@@ -98,8 +95,8 @@ class Encoder:
                 merged.append(symbols[i] + symbols[i + 1] if joins else symbols[i])
                 i += 2 if joins else 1
             symbols = merged
-            ranks = [self.ranks.get(pair, never) for pair in zip(symbols, symbols[1:])]
-        return tuple(self.vocabulary[s] for s in symbols)
+            ranks = [rank(pair, never) for pair in zip(symbols, symbols[1:])]
+        return tuple(map(self.vocabulary.__getitem__, symbols))
 
     def _fragment(self, fragment: str, ends_word: bool) -> tuple[int, ...]:
         key = fragment + " " if ends_word else fragment
@@ -117,13 +114,14 @@ class Encoder:
         ascii_only = chunk.isascii()  # then lower case has no exceptions and bytes stand for themselves
         plain = chunk.lower() if ascii_only else "".join(map(str.lower, unicodedata.normalize("NFC", chunk)))
         ids: list[int] = []
-        for word in self.words.findall(plain):
+        for word in [plain] if ascii_only and plain.isalpha() else self.words.findall(plain):
             letters = word if ascii_only and word.isprintable() else "".join([self.letters[b] for b in word.encode("utf-8", "replace")])
             start = 0
-            for cut, pair in enumerate(zip(letters, letters[1:]), 1):
-                if pair not in self.joined:
-                    ids += self._fragment(letters[start:cut], False)
-                    start = cut
+            if not self.joined.issuperset(zip(letters, letters[1:])):
+                for cut, pair in enumerate(zip(letters, letters[1:]), 1):
+                    if pair not in self.joined:
+                        ids += self._fragment(letters[start:cut], False)
+                        start = cut
             ids += self._fragment(letters[start:], True)
         if len(chunk) <= LONGEST_KEPT:
             if len(self.seen) >= REMEMBERED:
@@ -150,23 +148,30 @@ class Encoder:
         return " ".join(map(self.names.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(spec: str) -> Encoder:
+    """One encoder for all tasks of a worker process, so that it remembers the words of earlier ones."""
+    return Encoder(spec)
+
+
 def map_texts(docs: DataFrame, tokenizer: str, schema: pa.Schema,
-              judge: Callable[[Encoder, str | None], tuple]) -> DataFrame:
+              judge: Callable[[Encoder, str | None], tuple], keep: list[str] | None = None) -> DataFrame:
     """Run a function of an encoder and a text over all documents.
 
-    Adds the columns of ``schema`` after those of ``docs``, in place of columns
-    of the same name.  The tokenizer file is read once, by the caller, and
-    shipped with the tasks; its size does not depend on the data.
+    Adds the columns of ``schema`` after those of ``docs`` (or only those in
+    ``keep``), in place of columns of the same name.  The tokenizer file is read
+    once, by the caller, and shipped with the tasks; its size does not depend on
+    the data.
     """
     spark = docs.sparkSession
     ship_package(spark)
     with open(tokenizer, encoding="utf-8") as file:
         spec = spark.sparkContext.broadcast(file.read())
-    others = [c for c in docs.columns if c not in schema.names]
+    others = [c for c in (keep or docs.columns) if c not in schema.names]
     carried = docs.select(*others, docs["text"].alias("_encoded_text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec.value)
+        encoder = shared_encoder(spec.value)
         for whole in batches:
             for start in range(0, whole.num_rows, 500):  # ids take more room than their texts
                 batch = whole.slice(start, 500)
@@ -199,9 +204,9 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None
         numbers = " ".join(map(encoder.numbers.__getitem__, ids))
         return len(ids), hashlib.sha256(numbers.encode()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest()
 
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, tables_dir, "documents")
     schema = pa.schema({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
-    return map_texts(docs, tokenizer or default_tokenizer(), schema, digests).drop("text")
+    return map_texts(docs, tokenizer or default_tokenizer(), schema, digests, keep=["doc_id"])
 
 
 def default_tokenizer() -> str:
