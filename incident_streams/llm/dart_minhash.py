@@ -32,6 +32,8 @@ ROWS = 5
 COORDINATES = BANDS * ROWS
 # Texts that meet in one band are compared in blocks of about this many.
 BLOCK = 48
+# Texts of a large bucket that are still in different classes then meet in blocks of up to twice this many.
+SECOND_BLOCK = 192
 WORD = re.compile(r"\w+")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -135,9 +137,15 @@ def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([weight_units(w).tobytes() for w in words], pa.binary())], names=["words", "units"])
 
 
-def _links(nodes: list[int], units: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that join all similar texts of one block: no more than the block has texts."""
-    root = list(range(len(nodes)))
+def _links(texts: dict[int, tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
+    """Links that join all similar texts of one block: fewer than the block has texts.
+
+    ``texts`` maps nodes to their class so far and their units; texts of one
+    class count as joined.
+    """
+    nodes, units = list(texts), [u for _, u in texts.values()]
+    firsts: dict[int, int] = {}
+    root = [firsts.setdefault(known, i) for i, (known, _) in enumerate(texts.values())]
     found = []
     for i in range(len(nodes)):
         for j in range(i):
@@ -155,37 +163,39 @@ def _links(nodes: list[int], units: list[np.ndarray]) -> list[tuple[int, int]]:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within blocks; rows come sorted by block."""
-    def links(nodes: dict[int, np.ndarray]) -> None:
-        found.extend(_links(list(nodes), list(nodes.values())))
-
     block, held = None, {}
     for batch in batches:
         found: list[tuple[int, int]] = []
-        for bucket, part, node, units in zip(*[batch.column(c).to_pylist() for c in ("bucket", "part", "node", "units")]):
+        for bucket, part, node, known, units in zip(*[batch.column(c).to_pylist() for c in ("bucket", "part", "node", "known", "units")]):
             if (bucket, part) != block:
-                links(held)
+                found += _links(held)
                 block, held = (bucket, part), {}
-            held[node] = np.frombuffer(units, np.uint64)
+            held[node] = known, np.frombuffer(units, np.uint64)
         yield pa.RecordBatch.from_pydict({"a": [a for a, _ in found], "b": [b for _, b in found]}, _LINKS)
-    found = []
-    links(held)
+    found = _links(held)
     yield pa.RecordBatch.from_pydict({"a": [a for a, _ in found], "b": [b for _, b in found]}, _LINKS)
 
 
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64()})
 
 
-def _blocks(nodes: DataFrame) -> DataFrame:
-    """Texts to compare: node, words, doc_id, and the bucket and part in which they meet others.
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """Texts that share a band: bucket, n (texts in it), node.
 
-    Equal sets of texts that meet in several bands are compared once.  Large
-    buckets are cut into parts, and the text that meets most others, which in a
-    family of edited copies is the one they come from, joins every part.
+    Equal sets of texts that meet in several bands count once.
     """
     met = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = (met.groupBy("bucket").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
               .filter("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket")))
-    members = pinned(met.join(shared.select("bucket", "n"), "bucket"))
+    return pinned(met.join(shared.select("bucket", "n"), "bucket"))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """The first blocks to compare: bucket, part, node, known (the node itself).
+
+    Large buckets are cut into parts, and the text that meets most others, which
+    in a family of edited copies is the one they come from, joins every part.
+    """
     large = members.filter(F.col("n") > BLOCK)
     fame = large.groupBy("node").agg(F.sum("n").alias("fame"))
     central = (large.join(fame, "node").groupBy("bucket", "n")
@@ -193,7 +203,43 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     everywhere = central.select("bucket", "node", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
     return (members.select("bucket", "node", F.pmod(F.xxhash64("node", "bucket"), parts).cast("int").alias("part"))
-            .unionByName(everywhere))
+            .unionByName(everywhere).withColumn("known", F.col("node")))
+
+
+def _second_blocks(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Blocks in which all texts of large buckets meet that the first ones left in different classes.
+
+    ``found`` has the root of each linked node.  The texts outside a bucket's
+    largest class are laid out as rows of blocks, and all its texts as columns,
+    so any two texts of different classes share a block.  Buckets that are one
+    class need none.
+    """
+    known = F.coalesce("root", "node").alias("known")
+    large = members.filter(F.col("n") > BLOCK).join(found, "node", "left").select("bucket", "n", "node", known)
+    main = (large.groupBy("bucket", "known").agg(F.count("*").alias("size"))
+            .groupBy("bucket").agg(F.max(F.struct("size", "known")).alias("main")))
+    split = large.join(main, "bucket").filter("n > main.size")
+    rows = F.ceil((F.col("n") - F.col("main.size")) / SECOND_BLOCK).cast("int")
+    columns = F.ceil(F.col("n") / SECOND_BLOCK).cast("int")
+    place = F.xxhash64("node", "bucket")
+    across = split.filter("known <> main.known").select(
+        "bucket", "node", "known", F.pmod(place, rows).alias("row"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("column"))
+    down = split.select(
+        "bucket", "node", "known", F.explode(F.sequence(F.lit(0), rows - 1)).alias("row"), F.pmod(place, columns).cast("int").alias("column"))
+    return (across.unionByName(down).distinct()
+            .select("bucket", F.xxhash64("row", "column").alias("part"), "node", "known"))
+
+
+def _links_in(blocks: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links a, b between similar texts that share a block."""
+    wanted = pinned(nodes.join(blocks.select("node").distinct(), "node", "left_semi").select("node", "words", "doc_id"))
+    ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
+    ids = F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids  # else texts are shuffled to meet them
+    units = (docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
+             .select("text").mapInArrow(_weigh, "words binary, units binary").dropDuplicates(["words"]))
+    return pinned(blocks.join(wanted.join(units, "words").select("node", "units"), "node")
+                  .repartition("bucket", "part").sortWithinPartitions("bucket", "part", "node")
+                  .select("bucket", "part", "node", "known", "units").mapInArrow(_compare, "a long, b long").distinct())
 
 
 def near_classes(docs: DataFrame) -> DataFrame:
@@ -214,18 +260,17 @@ def near_classes(docs: DataFrame) -> DataFrame:
                     .select("words", F.col("first.row_no").alias("first_row")))
     placed = pinned(rows.join(copies, "words", "left").withColumn("node", F.coalesce("first_row", "row_no")).drop("first_row"))
     nodes = placed.filter("node = row_no")
-    blocks = pinned(_blocks(nodes))
-    wanted = pinned(nodes.join(blocks.select("node").distinct(), "node", "left_semi").select("node", "words", "doc_id"))
-    ids = wanted.select(F.col("doc_id").alias("wanted_id")).distinct()
-    ids = F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids  # else texts are shuffled to meet them
-    units = (docs.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
-             .select("text").mapInArrow(_weigh, "words binary, units binary").dropDuplicates(["words"]))
-    links = pinned(blocks.join(wanted.join(units, "words").select("node", "units"), "node")
-                   .repartition("bucket", "part").sortWithinPartitions("bucket", "part", "node")
-                   .select("bucket", "part", "node", "units").mapInArrow(_compare, "a long, b long").distinct())
+    members = _buckets(nodes)
+    links = _links_in(pinned(_blocks(members)), nodes, docs)
+    roots = connected_components(links)
+    second = pinned(_second_blocks(members, roots))
+    if not second.isEmpty():
+        more = _links_in(second, nodes, docs)
+        links = links.unionByName(more)
+        roots = connected_components(roots.toDF("a", "b").unionByName(more))
     linked = (links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
               .groupBy("node").agg(F.count("*").alias("links")))
-    found = pinned(connected_components(links).join(linked, "node"))
+    found = pinned(roots.join(linked, "node"))
     labelled = pinned(placed.select("doc_id", "row_no", "node").join(found, "node", "left")
                       .select("doc_id", "row_no", F.coalesce("root", "node").alias("root"), F.coalesce("links", F.lit(0)).alias("links")))
     classes = pinned(labelled.groupBy("root").agg(F.count("*").alias("class_size"), first.alias("first")).filter("class_size > 1")

@@ -91,6 +91,29 @@ def test_families_of_edited_copies(spark):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(first.values())
 
 
+def test_links_between_blocks_of_a_large_bucket(spark):
+    """Texts too far apart to be linked share large buckets; pairs of siblings among them are still found."""
+    rng = random.Random(4)
+    base, texts = words(rng, 200), []
+    for k in range(500):
+        copy = list(base)
+        for at in rng.sample(range(200), 4):
+            copy[at] = f"edit{k}"
+        texts.append(" ".join(copy))
+        if k % 10 == 0:
+            texts.append(" ".join([*copy, "sibling"]))
+    units = [weight_units(word_hashes(t)) for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if root[i] != root[j] and similarity(units[i], units[j]) >= 0.8:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    got = {r.doc_id: r.class_id for r in near_classes(documents(spark, list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(root))
+    assert 300 < len(set(root)) <= 500
+
+
 def test_odd_rows(spark):
     got = near_classes(documents(spark, ODD)).collect()
     assert len(got) == len(ODD)
