@@ -1,18 +1,22 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms are words and their beginnings.  A bounded sample of labelled texts tells
-which terms go with a label; texts become TF-IDF vectors over those terms, and
-the examples with any of them form an inverted index in blocks.  A block's
-largest weight per term bounds the cosine of all its examples, so blocks are
-visited from the most promising one until none can hold a nearer example: the
-neighbours are exact.  Their votes, weighted by closeness, give the score.
+Terms are words and their beginnings.  Texts become TF-IDF vectors over all
+their terms, in which terms that go with a label count for more.  An inverted
+index holds the examples by their rarer terms; the most common terms stand in
+blocks of like examples.  A block's largest weight per common term bounds the
+cosine of all its examples, so blocks that cannot hold a nearer example are
+skipped: the neighbours are exact.  Their votes, weighted by closeness, give
+the score.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +26,16 @@ from pyspark.sql import functions as F
 from incident_streams.llm.common import pinned, read_table, without_ids
 from incident_streams.runtime import ship_package
 
-# The most labelled texts that are learned from, and the most terms that are kept.
+# The most labelled texts that are learned from.
 EXAMPLES = 20_000
-TERMS = 512
-# Least log-likelihood ratio between a term and the label, far beyond chance among millions of terms.
+# A log-likelihood ratio between a term and the label beyond this, far beyond chance, adds to the term's weight.
 ASSOCIATED = 30.0
 BEGINNINGS = (4, 5, 6, 7)
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 512
+# Terms whose weights are held for every example, and texts that are compared at once.
+COMMON = 4096
+TOGETHER = 256
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -38,100 +44,248 @@ def word_terms(word: str) -> list[str]:
     return [word, *["-" + word[:n] for n in BEGINNINGS if len(word) >= n]]
 
 
-class Vectoriser:
-    """Counts the chosen terms of texts."""
+class Vectoriser(dict):
+    """Counts the terms of texts by number; holds the numbers of the words it has seen.
 
-    def __init__(self, terms: list[str]):
-        self.number = {term: i for i, term in enumerate(terms)}
-        self.seen: dict[str, list[int]] = {}
+    Terms that come up after ``close`` get numbers from ``known`` on, and are
+    forgotten when there are too many.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.number: dict[str, int] = {}
+        self.others: dict[str, int] = {}
+        self.known: int | None = None
+
+    def __reduce__(self):
+        return _vectoriser, (list(self.number),)
+
+    def __missing__(self, word: str) -> list[int]:
+        numbers = self[word] = [self._number(term) for term in word_terms(word)]
+        return numbers
+
+    def _number(self, term: str) -> int:
+        if self.known is None:
+            return self.number.setdefault(term, len(self.number))
+        found = self.number.get(term)
+        return self.others.setdefault(term, self.known + len(self.others)) if found is None else found
+
+    def close(self) -> None:
+        self.known = len(self.number)
+        self.clear()
 
     def __call__(self, text: str | None) -> dict[int, int]:
-        counts: dict[int, int] = {}
-        for word, n in Counter(WORD.findall((text or "").lower())).items():
-            numbers = self.seen.get(word)
-            if numbers is None:
-                if len(self.seen) > 1 << 19:
-                    self.seen.clear()
-                numbers = self.seen[word] = [self.number[t] for t in word_terms(word) if t in self.number]
-            for i in numbers:
-                counts[i] = counts.get(i, 0) + n
-        return counts
+        if self.known is not None and len(self) > 1 << 18:
+            self.clear()
+            self.others.clear()
+        return Counter(chain.from_iterable(map(self.__getitem__, WORD.findall((text or "").lower()))))
+
+
+def _vectoriser(terms: list[str]) -> Vectoriser:
+    made = Vectoriser()
+    made.number = {term: i for i, term in enumerate(terms)}
+    made.close()
+    return made
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, most of them small, by byte: the upper bytes take next to no room."""
+    return zlib.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
+class _Counts:
+    """Term counts in two arrays, read like a dictionary."""
+
+    __slots__ = ("terms", "counts")
+
+    def __init__(self, counts: dict[int, int]):
+        self.terms = np.fromiter(counts.keys(), np.int32, len(counts))
+        self.counts = np.fromiter(counts.values(), np.int32, len(counts))
+
+    def __len__(self) -> int:
+        return len(self.terms)
+
+    def __iter__(self) -> Iterator[int]:
+        return iter(self.terms)
+
+    def keys(self) -> np.ndarray:
+        return self.terms
+
+    def values(self) -> np.ndarray:
+        return self.counts
 
 
 class ExampleIndex:
-    """Labelled examples by term, in blocks with their largest weight per term."""
+    """Labelled examples by term, and in blocks with their largest weight per common term.
+
+    ``idf`` has the weight of each term of the examples, ``unseen`` that of all
+    others, which only add to a text's length.
+    """
 
-    def __init__(self, vectors: list[dict[int, int]], labels: list[int], ids: list[int], idf: np.ndarray):
-        self.idf = idf
-        filled = [i for i, v in enumerate(vectors) if v]
-        filled.sort(key=lambda i: (sorted(vectors[i]), ids[i] is None, ids[i]))  # like texts share blocks
+    def __init__(self, vectors: Iterable[dict[int, int]], labels: list[int], ids: list[int], idf: np.ndarray, unseen: float = 1.0):
+        self.idf = np.append(idf, unseen)
+        held = []
+        for counts in vectors:
+            terms, n = np.fromiter(counts.keys(), np.int32, len(counts)), np.fromiter(counts.values(), np.int32, len(counts))
+            order = np.argsort(terms)
+            held.append((terms[order], n[order]))
+        filled = [i for i, (terms, _) in enumerate(held) if len(terms)]
+        without = [labels[i] for i, (terms, _) in enumerate(held) if not len(terms)]
+        self.base_rate = (sum(without) + 0.5 * (sum(labels) + 1) / (len(labels) + 2)) / (len(without) + 0.5)  # without terms
+        spread = np.zeros(len(idf), int)
+        for terms, _ in held:
+            spread[terms] += 1
+        self.common = np.argsort(-spread, kind="stable")[:COMMON]
+        self.column = np.full(len(idf), -1, np.int32)
+        self.column[self.common] = np.arange(len(self.common))
+        filled.sort(key=lambda i: (ids[i] is None, ids[i]))
+        filled = [filled[i] for i in self._likeness([held[i] for i in filled])]  # like texts share blocks
         self.labels = np.array([labels[i] for i in filled], float)
         self.ids = [ids[i] for i in filled]
-        without = [labels[i] for i, v in enumerate(vectors) if not v]
-        self.base_rate = (sum(without) + 0.5 * (sum(labels) + 1) / (len(labels) + 2)) / (len(without) + 0.5)  # without terms
-        self.blocks = -(-len(filled) // BLOCK)
-        self.largest = np.zeros((len(idf), self.blocks))
-        postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for place, i in enumerate(filled):
-            for term, weight in zip(*self.weights(vectors[i])):
-                block = place // BLOCK
-                at, weights = postings.setdefault((int(term), block), ([], []))
-                at.append(place % BLOCK)
-                weights.append(weight)
-                self.largest[term, block] = max(self.largest[term, block], weight)
-        self.postings = {key: (np.array(at), np.array(weights)) for key, (at, weights) in postings.items()}
-        self.slope, self.shift = 1.0, 0.0
-        self._calibrate([vectors[i] for i in filled])
-
-    def _calibrate(self, vectors: list[dict[int, int]]) -> None:
-        """Fit a logistic curve that turns votes into chances, on each example judged by the others."""
-        if not vectors:
-            return
-        votes = [self.vote([n for n in self.nearest(v, NEIGHBOURS + 1) if n[1] != place][:NEIGHBOURS]) for place, v in enumerate(vectors)]
-        x = np.stack([_log_odds(np.array(votes)), np.ones(len(votes))])
-        fit, prior = np.array([1.0, 0.0]), np.array([1.0, 0.0])
-        for _ in range(25):  # Newton steps, held near the uncalibrated curve where examples are few
-            chance = 1 / (1 + np.exp(-fit @ x))
-            slope = x @ (self.labels - chance) - (fit - prior)
-            fit = fit + np.linalg.solve((x * (chance * (1 - chance))) @ x.T + np.eye(2), slope)
-        if fit[0] > 0:
-            self.slope, self.shift = fit
+        self.first = np.cumsum([0, *[len(held[i][0]) for i in filled]])
+        self.terms = np.concatenate([np.zeros(0, np.int32), *[held[i][0] for i in filled]])
+        self.counts = np.concatenate([np.zeros(0, np.int32), *[held[i][1] for i in filled]])
+        self.blocks: np.ndarray | None = None
+
+    def _likeness(self, held: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """An order in which examples stand by those that share their common terms."""
+        few = min(len(self.common), 256)
+        dense = np.zeros((len(held), few), np.float32)
+        for row, (terms, counts) in enumerate(held):
+            at = self.column[terms]
+            keep = (at >= 0) & (at < few)
+            dense[row, at[keep]] = (1 + np.log(counts[keep])) * self.idf[terms[keep]]
+        dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+        centres = dense[::max(len(dense) // 16, 1)][:16].copy()
+        nearest = np.zeros(len(dense), int)
+        for _ in range(8 if len(dense) else 0):
+            nearest = (dense @ centres.T).argmax(axis=1)
+            for c in np.unique(nearest):
+                centre = dense[nearest == c].sum(axis=0)
+                centres[c] = centre / max(np.linalg.norm(centre), 1e-9)
+        return np.argsort(nearest, kind="stable")
+
+    def __getstate__(self) -> dict:
+        """The examples packed, without what is laid out where they are used."""
+        kept = "idf base_rate common column labels ids first".split()
+        return {name: self.__dict__[name] for name in kept} | {
+            "terms": _packed(np.diff(self.terms, prepend=np.int32(0))), "counts": _packed(self.counts)}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state, blocks=None, counts=_unpacked(state["counts"]),
+                             terms=np.cumsum(_unpacked(state["terms"]), dtype=np.int32))
+
+    def _lay_out(self) -> None:
+        n = len(self.ids)
+        self.values = (1 + np.log(self.counts.astype(np.float32))) * self.idf.astype(np.float32)[self.terms]
+        lengths = np.sqrt(np.add.reduceat(self.values ** 2, self.first[:-1], dtype=float))
+        self.values /= np.repeat(lengths, np.diff(self.first)).astype(np.float32)
+        places = np.repeat(np.arange(n, dtype=np.int32), np.diff(self.first))
+        column = self.column[self.terms]
+        self.blocks = np.zeros((n, len(self.common)), np.float32)
+        self.blocks[places[column >= 0], column[column >= 0]] = self.values[column >= 0]
+        self.asked = np.zeros(len(self.column))
+        self.edges = np.arange(0, n, BLOCK)
+        self.largest = np.maximum.reduceat(self.blocks, self.edges, axis=0)
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(self.terms[rare], kind="stable")]
+        self.start = np.searchsorted(self.terms[rare], np.arange(len(self.column) + 1))
+        self.posted, self.posted_values = places[rare], self.values[rare]
 
     def weights(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """A text's terms and their TF-IDF weights, of length 1 together."""
-        terms = np.array(list(counts), int)
-        values = (1 + np.log(np.array(list(counts.values()), float))) * self.idf[terms]
-        return terms, values / np.sqrt((values ** 2).sum())
+        """A text's terms that examples have, and their TF-IDF weights; all its terms have length 1 together."""
+        terms = np.fromiter(counts.keys(), np.int64, len(counts))
+        values = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[np.minimum(terms, len(self.idf) - 1)]
+        seen = terms < len(self.idf) - 1
+        return terms[seen], values[seen] / np.sqrt((values ** 2).sum())
 
     def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The k examples with the largest cosine above 0, as (cosine, place); equal ones by place."""
-        terms, values = self.weights(counts)
-        bounds = values @ self.largest[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-9:
-                break
-            cosines = np.zeros(BLOCK)
-            for term, value in zip(terms, values):
-                if (term, block) in self.postings:
-                    at, weights = self.postings[term, block]
-                    cosines[at] += value * weights
-            found = [(round(float(cosines[i]), 9), int(block * BLOCK + i)) for i in np.flatnonzero(cosines)]
-            best = sorted(best + found, key=lambda f: (-f[0], f[1]))[:k]
-        return best
+        return self.nearest_of([self.weights(counts)], k)[0]
+
+    def nearest_of(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int = NEIGHBOURS) -> list[list[tuple[float, int]]]:
+        """The nearest examples of several weighed texts."""
+        n = len(self.ids)
+        if not n:
+            return [[] for _ in texts]
+        if self.blocks is None:
+            self._lay_out()
+        dense = np.zeros((len(texts), len(self.common)), np.float32)
+        cosines = np.zeros((len(texts), n), np.float32)
+        for row, (terms, values) in enumerate(texts):
+            column = self.column[terms]
+            dense[row, column[column >= 0]] = values[column >= 0]
+            rare, values = terms[column < 0], values[column < 0].astype(np.float32)
+            sizes = self.start[rare + 1] - self.start[rare]
+            at = np.repeat(self.start[rare] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            cosines[row] = np.bincount(self.posted[at], np.repeat(values, sizes) * self.posted_values[at], n)
+        bounds = np.maximum.reduceat(cosines, self.edges, axis=1) + dense @ self.largest.T + 1e-5
+        least = np.zeros(len(texts), np.float32)
+        visited = np.zeros(bounds.shape, bool)
+        best = bounds.argmax(axis=1)
+        for first in (True, False):  # the most promising block of each text tells which others it needs
+            for b, edge in enumerate(self.edges):
+                rows = np.flatnonzero(best == b if first else (best != b) & (bounds[:, b] >= least))
+                if not len(rows):
+                    continue
+                here = slice(edge, min(edge + BLOCK, n))
+                found = cosines[rows, here] + dense[rows] @ self.blocks[here].T
+                cosines[rows, here], visited[rows, b] = found, True
+                if first and found.shape[1] >= k:
+                    least[rows] = np.partition(found, -k, axis=1)[:, -k] - 1e-5
+        out = []
+        for row, text in enumerate(texts):
+            likely = np.flatnonzero((cosines[row] >= least[row]) & (cosines[row] > 0))
+            likely = likely[visited[row, likely // BLOCK]]
+            if len(likely) > k:
+                likely = likely[cosines[row, likely] >= np.partition(cosines[row, likely], -k)[-k] - 1e-5]
+            out.append(sorted(zip(self._exact(text, likely), likely.tolist()), key=lambda f: (-f[0], f[1]))[:k])
+        return out
+
+    def _exact(self, text: tuple[np.ndarray, np.ndarray], places: np.ndarray) -> list[float]:
+        """Cosines that don't depend on which texts were compared at once."""
+        self.asked[text[0]] = text[1]
+        cosines = []
+        for place in places:
+            held = slice(self.first[place], self.first[place + 1])
+            cosines.append(round(float((self.asked[self.terms[held]] * self.values[held]).sum()), 7))
+        self.asked[text[0]] = 0
+        return cosines
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """The neighbours' labels, weighted by closeness, with half a vote for the rate without any."""
         votes = np.array([cosine / (1.1 - cosine) for cosine, _ in near])
         return float((votes @ self.labels[[place for _, place in near]] + 0.5 * self.base_rate) / (votes.sum() + 0.5)) if near else self.base_rate
 
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """The chance that a text is toxic, and the ids of the examples that say so, nearest first."""
-        near = self.nearest(counts) if counts and self.blocks else []
-        if not near:
-            return self.base_rate, []
-        odds = self.slope * _log_odds(np.array(self.vote(near))) + self.shift
-        return float(1 / (1 + np.exp(-odds))), [self.ids[place] for _, place in near]
+    def votes_without(self, places: list[int]) -> list[float]:
+        """What the other examples say of some of the examples."""
+        if self.blocks is None:
+            self._lay_out()
+        texts = [(self.terms[self.first[p]:self.first[p + 1]].astype(np.int64), self.values[self.first[p]:self.first[p + 1]].astype(float)) for p in places]
+        return [self.vote([n for n in near if n[1] != place][:NEIGHBOURS]) for place, near in zip(places, self.nearest_of(texts, NEIGHBOURS + 1))]
+
+    def score_of(self, texts: list[dict[int, int]], curve: tuple[float, float]) -> list[tuple[float, list[int]]]:
+        """The chance that each text is toxic, and the ids of the examples that say so, nearest first."""
+        out = []
+        for near in self.nearest_of([self.weights(counts) for counts in texts]):
+            odds = curve[0] * _log_odds(np.array(self.vote(near))) + curve[1]
+            out.append((float(1 / (1 + np.exp(-odds))), [self.ids[place] for _, place in near]) if near else (self.base_rate, []))
+        return out
+
+
+def calibrated(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of a logistic curve that turns votes into chances."""
+    fit, prior = np.array([1.0, 0.0]), np.array([1.0, 0.0])
+    x = np.stack([_log_odds(votes), np.ones(len(votes))])
+    for _ in range(25):  # Newton steps, held near the uncalibrated curve where examples are few
+        chance = 1 / (1 + np.exp(-fit @ x))
+        slope = x @ (labels - chance) - (fit - prior)
+        fit = fit + np.linalg.solve((x * (chance * (1 - chance))) @ x.T + np.eye(2), slope)
+    return (float(fit[0]), float(fit[1])) if fit[0] > 0 else (1.0, 0.0)
 
 
 def _log_odds(chance: np.ndarray) -> np.ndarray:
@@ -139,30 +293,78 @@ def _log_odds(chance: np.ndarray) -> np.ndarray:
     return np.log(chance / (1 - chance))
 
 
-def _associated_terms(sample: DataFrame) -> list[str]:
-    """The terms that go with a label most clearly, from the texts of a bounded sample."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def telling(vectors: list[dict[int, int]], labels: list[int], terms: int) -> np.ndarray:
+    """How much more each term counts for going with a label: 1 for most."""
+    seen = np.zeros((2, terms))
+    for counts, label in zip(vectors, labels):
+        seen[label, np.fromiter(counts, np.int64, len(counts))] += 1
+    sizes = np.maximum(np.bincount(np.array(labels, int), minlength=2), 1)
+    expected = seen.sum(axis=0) * sizes[:, None] / sizes.sum()
+    ratio = 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))).sum(axis=0)
+    return 1 + np.maximum(ratio - ASSOCIATED, 0) / 10
+
+
+def _learn(spark: SparkSession, texts: DataFrame, chosen: DataFrame) -> tuple:
+    """Broadcast numbers of terms and index of examples, and the curve from votes to chances."""
+    known = pinned(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
+    vectoriser, vectors, labels, ids = Vectoriser(), [], [], []
+    for row in known.toLocalIterator():
+        counts = vectoriser(row["text"])
+        vectors.append(_Counts(counts))
+        labels.append(row["label"])
+        ids.append(row["doc_id"])
+    vectoriser.close()
+    terms = len(vectoriser.number)
+    numbers = spark.sparkContext.broadcast(vectoriser)
+    del vectoriser  # large
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vectorise, found, n = numbers.value, np.zeros(terms, np.int64), 0
         for batch in batches:
-            found = Counter(), Counter()
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = set(WORD.findall((text or "").lower()))
-                found[label].update({term for word in words for term in word_terms(word)})
-            terms = list(found[0] | found[1])
-            yield pa.RecordBatch.from_pydict({"term": terms, "clean": [found[0][t] for t in terms], "toxic": [found[1][t] for t in terms]},
-                                             pa.schema({"term": pa.string(), "clean": pa.int64(), "toxic": pa.int64()}))
+            for text in batch.column("text").to_pylist():
+                seen = np.fromiter(vectorise(text), np.int64)
+                found[seen[seen < terms]] += 1
+                n += 1
+        at = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(found[at], n))], names=["term", "n"])
+
+    counted = texts.select("text").mapInArrow(spread, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(terms + 1)  # the last one counts texts
+    seen[counted.column("term").to_numpy()] = counted.column("n").to_numpy()
+    idf = np.log((seen[-1] + 1) / (seen[:-1] + 1)) + 1
+    index = ExampleIndex(vectors, labels, ids, idf * telling(vectors, labels, terms), float(np.log(seen[-1] + 1) + 1))
+    shared = spark.sparkContext.broadcast(index)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column("id").to_pylist()
+            for at in range(0, len(places), TOGETHER):
+                part = places[at:at + TOGETHER]
+                yield pa.RecordBatch.from_pydict({"place": part, "vote": shared.value.votes_without(part)})
 
-    sizes = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    clean, toxic = max(sizes.get(0, 0), 1), max(sizes.get(1, 0), 1)
-    counted = (sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term")
-               .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).filter("clean + toxic >= 5"))
-    expected = (F.col("clean") + F.col("toxic")) / (clean + toxic)
+    votes = spark.range(len(index.ids)).mapInArrow(judge, "place long, vote double").orderBy("place").toArrow()
+    return numbers, shared, calibrated(votes.column("vote").to_numpy(), index.labels)
 
-    def part(seen: str, of: int):
-        return F.when(F.col(seen) > 0, F.col(seen) * F.log(F.col(seen) / (expected * of))).otherwise(0.0)
 
-    ratio = 2 * (part("clean", clean) + part("toxic", toxic))
-    best = counted.withColumn("ratio", ratio).filter(F.col("ratio") >= ASSOCIATED).orderBy(F.desc("ratio"), "term").limit(TERMS)
-    return [r["term"] for r in best.collect()]
+def _scored_rows(docs: DataFrame, labelled: DataFrame, examples: int = EXAMPLES) -> DataFrame:
+    """Score every row: doc_id, digest (of its text), score, neighbours."""
+    spark = docs.sparkSession
+    ship_package(spark)
+    chosen = pinned(labelled.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
+    numbers, index, curve = _learn(spark, docs.select("doc_id", "text"), chosen)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                texts = part.column("text").to_pylist()
+                out = index.value.score_of([numbers.value(text) for text in texts], curve)
+                digests = [hashlib.sha256((text or "").encode()).digest() for text in texts]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(digests, pa.binary()), pa.array([s for s, _ in out], pa.float64()),
+                                                  pa.array([n for _, n in out], pa.list_(pa.int64()))], names=["doc_id", "digest", "score", "neighbours"])
+
+    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, digest binary, score double, neighbours array<long>")
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, examples: int = EXAMPLES) -> DataFrame:
@@ -170,48 +372,12 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, examples: int = EXAMPLE
 
     ``labelled`` has doc_id and toxic (0 or 1; null is no label).  At most
     ``examples`` of its rows, chosen by a hash of their ids, are learned from;
-    term frequencies for the weights come from all documents.  A text without
-    any telling term, as null and empty ones, scores the rate of toxic texts
-    among such examples.  Without labels every score is 0.5.
+    term frequencies for the weights come from all documents.  Terms that no example has count
+    as the rarest ones.  A text that shares no term with any example, as null
+    and empty ones, scores the rate of toxic texts among examples without
+    terms.  Without labels every score is 0.5.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    chosen = pinned(labelled.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-                    .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
-    texts = docs.select("doc_id", "text")
-    terms = _associated_terms(texts.join(F.broadcast(chosen), "doc_id").select("text", "label"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectorise = Vectoriser(terms)
-        for batch in batches:
-            counts = [vectorise(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([list(c) for c in counts], pa.list_(pa.int32())),
-                                              pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))],
-                                             names=["doc_id", "terms", "counts"])
-
-    vectors = pinned(texts.mapInArrow(count, "doc_id long, terms array<int>, counts array<int>"))
-    spread = dict(vectors.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n")).collect())
-    total = vectors.count()
-    idf = np.array([np.log((total + 1) / (spread.get(i, 0) + 1)) + 1 for i in range(len(terms))])
-    known = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect()
-    index = spark.sparkContext.broadcast(ExampleIndex(
-        [dict(zip(r["terms"], r["counts"])) for r in known], [r["label"] for r in known], [r["doc_id"] for r in known], idf))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[tuple, tuple[float, list[int]]] = {}
-        for batch in batches:
-            out = []
-            for numbers, counts in zip(batch.column("terms").to_pylist(), batch.column("counts").to_pylist()):
-                key = tuple(zip(numbers, counts))
-                if key not in seen:
-                    if len(seen) > 100_000:
-                        seen.clear()
-                    seen[key] = index.value.score(dict(key))
-                out.append(seen[key])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s for s, _ in out], pa.float64()),
-                                              pa.array([n for _, n in out], pa.list_(pa.int64()))], names=["doc_id", "score", "neighbours"])
-
-    return vectors.mapInArrow(score, "doc_id long, score double, neighbours array<long>")
+    return _scored_rows(docs, labelled, examples).drop("digest")
 
 
 def held_out(doc_id: str = "doc_id"):

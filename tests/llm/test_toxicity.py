@@ -44,6 +44,15 @@ def test_learned_words_decide_and_evidence_names_examples(spark):
     assert kept.columns == docs.columns and kept.count() == 301
 
 
+def test_texts_without_telling_words_have_neighbours(spark):
+    # Too few examples for any word to go with a label beyond chance.
+    docs = documents(spark, [(1, "rain over the harbour"), (2, "bread and butter"), (3, "harbour lights"), (4, "butter dish"), (5, "")])
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
+    assert (got[3].neighbours, got[4].neighbours, got[5].neighbours) == ([1], [2], [])
+    assert got[3].score < got[4].score
+
+
 def test_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1), (2, None), (5, 0), (5, 1), (None, 1), (99, 1)], "doc_id long, toxic int")
     for docs, table in ((ODD, labels), (ODD, labels.limit(0)), ([], labels)):
