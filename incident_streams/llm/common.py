@@ -56,3 +56,30 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     lost = pinned(ids.select(F.col("doc_id").alias("lost_id")).distinct())
     lost = F.broadcast(lost) if lost.count() <= BROADCAST_IDS else lost
     return docs.join(lost, docs["doc_id"].eqNullSafe(lost["lost_id"]), "left_anti")
+
+
+def text_key(text: Column) -> Column:
+    """SHA-256 of a text as it stands; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
+def kept_rows(docs: DataFrame, marks: DataFrame, digest: Column, once: bool = False) -> DataFrame:
+    """The documents whose own row is marked as kept, with all their columns.
+
+    ``marks`` has doc_id, digest and kept for every row, and ``digest`` computes
+    the digest of a document: it tells rows apart that share an id, null
+    included.  With ``once``, one row stays of those that share both.
+    """
+    marks = pinned(marks)
+    ids = marks.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    left = without_ids(docs, ids.filter("not kept"))
+    repeated = pinned(ids.filter("kept and n > 1").select(F.col("doc_id").alias("repeated_id")))
+    if repeated.isEmpty():
+        return left
+    same = docs["doc_id"].eqNullSafe(repeated["repeated_id"])
+    stays = marks.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
+    apart = (left.join(repeated, same, "left_semi")
+             .join(stays, docs["doc_id"].eqNullSafe(stays["kept_id"]) & (digest == stays["kept_digest"]), "left_semi"))
+    if once:
+        apart = apart.withColumn("_text_digest", digest).dropDuplicates(["doc_id", "_text_digest"]).drop("_text_digest")
+    return left.join(repeated, same, "left_anti").unionByName(apart)

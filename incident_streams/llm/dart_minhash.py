@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_streams.llm.common import BROADCAST_IDS, pinned, read_table, without_ids
+from incident_streams.llm.common import BROADCAST_IDS, kept_rows, pinned, read_table, text_key
 from incident_streams.llm.components import connected_components
 from incident_streams.runtime import ship_package
 
@@ -121,13 +121,14 @@ def word_key(words: np.ndarray) -> bytes:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys, bands = [], []
+        digests, keys, bands = [], [], []
         for text in batch.column("text").to_pylist():
             words = word_hashes(text)
+            digests.append(hashlib.sha256((text or "").encode()).digest())
             keys.append(word_key(words))
             bands.append(band_hashes(signature(weight_units(words))) if len(words) else [])
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                                         names=["doc_id", "words", "bands"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                                         names=["doc_id", "digest", "words", "bands"])
 
 
 def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,18 +243,10 @@ def _links_in(blocks: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
                   .select("bucket", "part", "node", "known", "units").mapInArrow(_compare, "a long, b long").distinct())
 
 
-def near_classes(docs: DataFrame) -> DataFrame:
-    """Classes of near-duplicates: doc_id, class_id, class_size, links, kept; one row per document.
-
-    Texts are linked when the weighted Jaccard similarity of their five-word
-    shingles is 0.8 or more, and a class holds all texts that links connect.
-    Case and punctuation don't count.  ``class_id`` is the smallest doc_id of the
-    class, whose row is kept; ``links`` counts links found to other texts.
-    Texts without words (null and empty ones too) form one class.  Null ids
-    come last, and of rows that repeat an id one is kept.
-    """
+def _classed_rows(docs: DataFrame) -> DataFrame:
+    """The class of every row, as :func:`near_classes` has it, with the digest of the row's text."""
     ship_package(docs.sparkSession)
-    rows = pinned(docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, words binary, bands array<long>")
+    rows = pinned(docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, digest binary, words binary, bands array<long>")
                   .withColumn("row_no", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))
     copies = pinned(rows.groupBy("words").agg(F.count("*").alias("n"), first.alias("first")).filter("n > 1")
@@ -271,29 +264,33 @@ def near_classes(docs: DataFrame) -> DataFrame:
     linked = (links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node")))
               .groupBy("node").agg(F.count("*").alias("links")))
     found = pinned(roots.join(linked, "node"))
-    labelled = pinned(placed.select("doc_id", "row_no", "node").join(found, "node", "left")
-                      .select("doc_id", "row_no", F.coalesce("root", "node").alias("root"), F.coalesce("links", F.lit(0)).alias("links")))
+    labelled = pinned(placed.select("doc_id", "digest", "row_no", "node").join(found, "node", "left")
+                      .select("doc_id", "digest", "row_no", F.coalesce("root", "node").alias("root"), F.coalesce("links", F.lit(0)).alias("links")))
     classes = pinned(labelled.groupBy("root").agg(F.count("*").alias("class_size"), first.alias("first")).filter("class_size > 1")
                      .select("root", "class_size", F.col("first.doc_id").alias("class_id"), F.col("first.row_no").alias("first_row")))
     alone = F.col("first_row").isNull()
     return (labelled.join(classes, "root", "left")
-            .select("doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+            .select("doc_id", "digest", F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
                     F.coalesce("class_size", F.lit(1)).alias("class_size"), "links",
                     (alone | (F.col("first_row") == F.col("row_no"))).alias("kept")))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each class of near-duplicates, with all its columns.
+def near_classes(docs: DataFrame) -> DataFrame:
+    """Classes of near-duplicates: doc_id, class_id, class_size, links, kept; one row per document.
 
-    Where rows repeat an id, one row of that id stays if any does.
+    Texts are linked when the weighted Jaccard similarity of their five-word
+    shingles is 0.8 or more, and a class holds all texts that links connect.
+    Case and punctuation don't count.  ``class_id`` is the smallest doc_id of the
+    class, whose row is kept; ``links`` counts links found to other texts.
+    Texts without words (null and empty ones too) form one class.  Null ids
+    come last, and of rows that repeat an id one is kept.
     """
-    classes = pinned(near_classes(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n")))
-    left = without_ids(docs, classes.filter("not kept"))
-    repeated = pinned(classes.filter("kept and n > 1").select(F.col("doc_id").alias("repeated_id")))
-    if repeated.isEmpty():
-        return left
-    same = docs["doc_id"].eqNullSafe(repeated["repeated_id"])
-    return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    return _classed_rows(docs).drop("digest")
+
+
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """One document of each class of near-duplicates, with all its columns."""
+    return kept_rows(docs, _classed_rows(docs).select("doc_id", "digest", "kept"), text_key(docs["text"]), once=True)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

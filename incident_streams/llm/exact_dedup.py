@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_streams.llm.common import SPACE_RUN, pinned, read_table, without_ids
+from incident_streams.llm.common import SPACE_RUN, kept_rows, pinned, read_table
 from incident_streams.runtime import ship_package
 
 # Digests a summary tracks: every text with more than 1/1001 of all rows is found.
@@ -74,20 +74,7 @@ def mark_copies(docs: DataFrame, heavy: int = HEAVY) -> DataFrame:
 
 def drop_copies(docs: DataFrame, heavy: int = HEAVY) -> DataFrame:
     """The documents without exact copies, with all their columns."""
-    marks = pinned(mark_copies(docs, heavy).select("doc_id", "digest", "kept"))
-    ids = marks.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
-    left = without_ids(docs, ids.filter("not kept"))
-    repeated = pinned(ids.filter("kept and n > 1").select(F.col("doc_id").alias("repeated_id")))
-    if repeated.isEmpty():
-        return left
-    # Rows that share an id are told apart by their texts.
-    same = docs["doc_id"].eqNullSafe(repeated["repeated_id"])
-    stays = marks.filter("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest"))
-    digest = text_digest(docs["text"])
-    apart = (left.join(repeated, same, "left_semi")
-             .join(stays, docs["doc_id"].eqNullSafe(stays["kept_id"]) & (digest == stays["kept_digest"]), "left_semi")
-             .withColumn("_text_digest", digest).dropDuplicates(["doc_id", "_text_digest"]).drop("_text_digest"))
-    return left.join(repeated, same, "left_anti").unionByName(apart)
+    return kept_rows(docs, mark_copies(docs, heavy).select("doc_id", "digest", "kept"), text_digest(docs["text"]), once=True)
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incident_streams.llm.common import pinned, read_table, without_ids
+from incident_streams.llm.common import kept_rows, pinned, read_table, text_key
 from incident_streams.runtime import ship_package
 
 # The most labelled texts that are learned from.
@@ -386,9 +386,9 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below 0.5, with all their columns; rows that share an id go together."""
-    scores = score_toxicity(docs, labels.filter(~held_out()))
-    return without_ids(docs, scores.filter("score >= 0.5").select("doc_id"))
+    """The documents that score below 0.5, with all their columns; rows that share an id are judged one by one."""
+    scores = _scored_rows(docs, labels.filter(~held_out()))
+    return kept_rows(docs, scores.select("doc_id", "digest", (F.col("score") < 0.5).alias("kept")), text_key(docs["text"]))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,3 +131,10 @@ def test_shared_tables(spark, sf001):
     want = classes_of(texts)
     got = {r.doc_id: r.class_id for r in near_duplicates(spark, sf001).collect()}
     assert got == want
+
+
+def test_unlike_texts_that_share_an_id_all_stay(spark):
+    texts = [f"{word} " * 3 + f"tale number {i}" for i, word in enumerate("river stone cloud train garden window".split())]
+    docs = documents(spark, [(None, t) for t in texts] + [(7, "one more story"), (7, "quite another one"), (8, texts[0].upper())])
+    left = sorted(r.text for r in drop_near_copies(docs).collect())
+    assert left == sorted([*texts[1:], texts[0].upper(), "one more story", "quite another one"])

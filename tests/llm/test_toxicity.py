@@ -44,6 +44,14 @@ def test_learned_words_decide_and_evidence_names_examples(spark):
     assert kept.columns == docs.columns and kept.count() == 301
 
 
+def test_clean_rows_stay_where_a_toxic_one_shares_their_id(spark):
+    rows = list(talk(200))
+    clean = ["red river stone", "green cloud train"]
+    docs = documents(spark, [(i, t) for i, t, _ in rows] + [(None, t) for t in [*clean, "blorgface snarfle"]])
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    assert sorted(r.text for r in drop_toxic(docs, labels).filter("doc_id is null").collect()) == sorted(clean)
+
+
 def test_texts_without_telling_words_have_neighbours(spark):
     # Too few examples for any word to go with a label beyond chance.
     docs = documents(spark, [(1, "rain over the harbour"), (2, "bread and butter"), (3, "harbour lights"), (4, "butter dish"), (5, "")])
