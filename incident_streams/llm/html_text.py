@@ -4,7 +4,9 @@ Each block element of a page gets a density: its characters per tag, lowered by
 the share that links have of both.  The element whose children have the largest
 sum of densities holds the main text; the smallest density on its path to the
 body tells which neighbours of that path belong to it.  Elements that say what
-they are (menus, footers, adverts, comments and the like) are left out first.
+they are (menus, footers, adverts, comments and the like) are left out first;
+forms and elements that only their class or id names so stay where they hold
+most of the page's text.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements whose content is not markup.
 RAW = frozenset("script style textarea noscript template iframe noembed noframes xmp svg math title".split())
 LEFT_OUT = frozenset("aside button dialog footer form head menu nav search select".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 LEFT_OUT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 LEFT_OUT_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
@@ -46,30 +49,38 @@ ATTRIBUTE = re.compile(r"""(class|id|role|hidden|style|aria-hidden)(?:\s*=\s*("[
 class Element:
     """A block element: its place in the tree and what its subtree holds."""
 
-    __slots__ = ("name", "parent", "out", "chars", "link_chars", "tags", "link_tags", "density", "children_density", "number")
+    __slots__ = ("name", "parent", "out", "aside", "chars", "link_chars", "tags", "link_tags", "density", "children_density", "number")
 
-    def __init__(self, name: str, parent: Element | None, out: bool, number: int):
-        self.name, self.parent, self.out, self.number = name, parent, out, number
+    def __init__(self, name: str, parent: Element | None, out: bool, aside: bool, number: int):
+        self.name, self.parent, self.out, self.aside, self.number = name, parent, out, aside, number
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.children_density = 0.0
 
 
-def _says_left_out(name: str, attributes: str, in_article: bool) -> bool:
-    if name in LEFT_OUT or name == "header" and not in_article:
-        return True
+def _says_left_out(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is surely not part of the text, and whether a form or a class or id suggests so."""
+    out, aside = name in LEFT_OUT and name != "form" or name == "header" and not in_article, name == "form"
+    named = name in ("html", "body", "article", "main") or name in HEADINGS or name == "section" and in_article
     for key, value in ATTRIBUTE.findall(attributes) if attributes.strip(" /") else ():
         key, value = key.lower(), value.strip("\"'").lower()
-        if (key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in LEFT_OUT_ROLES
-                or key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value)
-                or key in ("class", "id") and not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z]+", value))
-                and name not in ("html", "body", "article", "main")):
-            return True
-    return False
+        out = (out or key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in LEFT_OUT_ROLES
+               or key == "style" and bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value)))
+        aside = aside or key in ("class", "id") and not named and not LEFT_OUT_WORDS.isdisjoint(value.split())
+    return out, aside
+
+
+def _leave_out(elements: list[Element]) -> None:
+    """Leave out elements that seem no part of the text and hold at most half of it, with all inside them."""
+    held = [0 if e.out else e.chars for e in elements]
+    for e in reversed(elements[1:]):
+        held[e.parent.number] += held[e.number]
+    for e in elements[1:]:
+        e.out = e.out or e.parent.out or e.aside and 2 * held[e.number] <= held[0]
 
 
 def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """The page's block elements in page order, and its text blocks with the element each stands in."""
-    root = Element("html", None, False, 0)
+    root = Element("html", None, False, False, 0)
     elements, blocks, at, pieces = [root], [], root, []
     link_depth = place = 0
 
@@ -125,14 +136,16 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             up = at
             while up and up.name not in ("article", "main"):
                 up = up.parent
-            at = Element(name, at, at.out or _says_left_out(name, match[3], up is not None), len(elements))
+            out, aside = _says_left_out(name, match[3], up is not None)
+            at = Element(name, at, at.out or out, aside, len(elements))
             elements.append(at)
-        elif not match[1] and _says_left_out(name, match[3], True):  # hidden inline parts
+        elif not match[1] and any(_says_left_out(name, match[3], True)):  # hidden inline parts
             end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, place)
             place = end.end() if end else place
     add(page[place:])
     flush()
-    return elements, blocks
+    _leave_out(elements)
+    return elements, [(e, text) for e, text in blocks if not e.out]
 
 
 def weigh(elements: list[Element]) -> None:

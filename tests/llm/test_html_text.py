@@ -46,3 +46,13 @@ def test_shared_tables(spark, sf001):
         blocks = [html.unescape(re.sub(r"<[^>]*>", "", b)) for b in re.split(r"</?(?:p|h1)>", inner)]
         assert r.text == "\n".join(t for t in (" ".join(b.split()) for b in blocks) if t)
         assert r.n_chars == len(r.text)
+
+
+def test_names_of_wrappers_and_headings_do_not_remove_the_article():
+    text = "A long paragraph, with commas, about the history of the harbour and the town around it. " * 5
+    part = (f"<h2 id='related-work'>Earlier work</h2><p>{text}</p>"
+            f"<section id='social-history'><h3 id='social'>People</h3><p>{text}</p></section>")
+    menu = "<nav><a href='/'>Home</a></nav><div class='sidebar'>Buy now</div>"
+    for page in (f"<body><div class='page has-sidebar'>{menu}{part}</div></body>", f"<body><form>{menu}{part}</form></body>",
+                 f"<body>{menu}<article>{part}</article></body>", f"<body><div class='page sidebar'>{menu}{part}</div></body>"):
+        assert main_text(page).split("\n") == ["Earlier work", text.strip(), "People", text.strip()]
