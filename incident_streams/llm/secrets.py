@@ -4,8 +4,8 @@ Three patterns find assignments to secret-sounding names, cloud access keys and
 long hexadecimal runs.  Further candidates are long unbroken strings with a
 digit: a window slides over each, its Shannon entropy is kept up to date from
 the counts of the character that enters and the one that leaves, and windows
-above the threshold of the candidate's character class mark a secret unless an
-allow list knows the string as harmless.
+above the threshold of the candidate's character class mark a secret.  Parts
+that an allow list knows as harmless are blanked first.
 """
 
 from __future__ import annotations
@@ -30,13 +30,15 @@ CLASSES = (
     ("alphanumeric", r"^(?:[0-9a-z_-]+|[0-9A-Z_-]+)$", 3.7),
     ("base64", r"^.+$", 3.8),
 )
-# Random-looking but harmless: UUIDs, placeholders, counted-up alphabets, file and page paths.
-ALLOWED = (
-    r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)example|sample|dummy|placeholder|changeme|your[_-]",
-    r"(?i)abcdefgh|0123456789|1234567890",
-    r"^/?(?:[a-z0-9_-]{1,16}/){2,}",
-)
+# Random-looking but harmless as a whole: UUIDs.
+ALLOWED = r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+# Harmless parts of a string, whose rest is still judged: leading folders of file and page paths, and segments
+# with placeholders or counted-up alphabets.
+FOLDERS = r"^/?(?:[a-z0-9_-]{1,16}/){2,}"
+HARMLESS = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|abcdefgh|0123456789|1234567890"
+SEGMENT_END = "(?<=[/=])"
+# Stands for each character of a harmless part; candidates have none.
+BLANK = " "
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
@@ -89,19 +91,27 @@ def _random_part(value: Column, threshold: Column) -> Column:
     return F.aggregate(F.split(value, ""), start, slide, lambda seen: F.struct(seen["first"], seen["last"]))
 
 
+def _without_harmless(value: Column) -> Column:
+    """A candidate with its harmless parts blanked, as long as before."""
+    folders = F.length(F.regexp_extract(value, FOLDERS, 0))
+    value = F.concat(F.repeat(F.lit(BLANK), folders), F.substr(value, folders + 1))
+    segments = F.transform(F.split(value, SEGMENT_END), lambda part: F.when(
+        F.regexp_like(part, F.lit(HARMLESS)), F.repeat(F.lit(BLANK), F.length(part))).otherwise(part))
+    return F.when(F.regexp_like(value, F.lit(HARMLESS)), F.array_join(segments, "")).otherwise(value)
+
+
 def _entropy_spans(text: Column) -> Column:
     def threshold(value: Column) -> Column:
-        allowed = F.lit(False)
-        for pattern in ALLOWED:
-            allowed = allowed | F.regexp_like(value, F.lit(pattern))
-        chosen = F.when(allowed | ~F.regexp_like(value, F.lit("[0-9]")), F.lit(None).cast("double"))
+        rest = F.replace(value, F.lit(BLANK), F.lit(""))
+        chosen = F.when(F.regexp_like(value, F.lit(ALLOWED)) | ~F.regexp_like(rest, F.lit("[0-9]")), F.lit(None).cast("double"))
         for _, members, bits in CLASSES:
-            chosen = chosen.when(F.regexp_like(value, F.lit(members)), F.lit(bits).cast("double"))
+            chosen = chosen.when(F.regexp_like(rest, F.lit(members)), F.lit(bits).cast("double"))
         return chosen
 
-    rated = F.filter(F.transform(_matches(text, CANDIDATE, 0),
-                                 lambda m: F.struct(m["start"].alias("start"), m["part"].alias("part"),
-                                                    threshold(m["part"]).alias("bits"))),
+    judged = F.transform(_matches(text, CANDIDATE, 0),
+                         lambda m: F.struct(m["start"].alias("start"), _without_harmless(m["part"]).alias("part")))
+    rated = F.filter(F.transform(judged, lambda m: F.struct(m["start"].alias("start"), m["part"].alias("part"),
+                                                            threshold(m["part"]).alias("bits"))),
                      lambda m: m["bits"].isNotNull())
     parts = F.transform(rated, lambda m: F.struct(m["start"].alias("start"), _random_part(m["part"], m["bits"]).alias("high")))
     return F.transform(F.filter(parts, lambda p: p["high"]["first"].isNotNull()),
