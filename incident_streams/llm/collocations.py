@@ -30,7 +30,7 @@ LEAST = 10
 BEST = 2000
 # A longer phrase with this share of a phrase's count, in percent, replaces it.
 COVERED = 50
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 MAP_BITS = 1 << 26
 # The most frequent parts of phrases are broadcast, so phrases that share them needn't meet in one task.
 FREQUENT = 10_000
