@@ -29,7 +29,7 @@ BLOCKS = frozenset(
     "table tbody td tfoot th thead title tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not markup.
-RAW = frozenset("script style textarea noscript template iframe noembed noframes xmp svg math title".split())
+RAW = frozenset("script style textarea noscript template iframe noembed noframes xmp svg annotation annotation-xml title".split())
 LEFT_OUT = frozenset("aside button dialog footer form head menu nav search select".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 LEFT_OUT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
@@ -37,6 +37,10 @@ LEFT_OUT_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "login menu modal nav navbar navigation newsletter notice popup promo recommended related respond share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split())
+COMMENT_WORDS = frozenset("comment comments disqus respond".split())
+# Words that tell as much where they are only part of a name, as in "ad-slot"; names of states, as "has-sidebar", don't count.
+PARTS_OF_NAMES = COMMENT_WORDS | frozenset("ad ads advert advertisement adverts banner consent cookie cookies newsletter popup promo sidebar sponsor sponsored".split())
+STATES = ("has", "with", "no")
 # Elements that a new one of the same group ends, and those that keep it from reaching further out.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -51,36 +55,66 @@ class Element:
 
     __slots__ = ("name", "parent", "out", "aside", "chars", "link_chars", "tags", "link_tags", "density", "children_density", "number")
 
-    def __init__(self, name: str, parent: Element | None, out: bool, aside: bool, number: int):
+    def __init__(self, name: str, parent: Element | None, out: bool, aside: int, number: int):
         self.name, self.parent, self.out, self.aside, self.number = name, parent, out, aside, number
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.children_density = 0.0
 
 
-def _says_left_out(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element is surely not part of the text, and whether a form or a class or id suggests so."""
-    out, aside = name in LEFT_OUT and name != "form" or name == "header" and not in_article, name == "form"
+def _name_words(name: str, value: str) -> set[str]:
+    """What a class or id says of an element: whole names, and for elements without a meaning of their own also their parts."""
+    names = set(value.split())
+    if name in ("div", "ul"):
+        parts = [re.split("[-_]+", n) for n in names]
+        names |= PARTS_OF_NAMES.intersection(word for words in parts if words[0] not in STATES for word in words)
+    return names
+
+
+def _says_left_out(name: str, attributes: str, in_article: bool) -> tuple[bool, int]:
+    """Whether an element is surely not part of the text, and whether a form or a name suggests so: 1, or 2 for comments."""
+    out, aside = name in LEFT_OUT and name != "form" or name == "header" and not in_article, int(name == "form")
     named = name in ("html", "body", "article", "main") or name in HEADINGS or name == "section" and in_article
     for key, value in ATTRIBUTE.findall(attributes) if attributes.strip(" /") else ():
         key, value = key.lower(), value.strip("\"'").lower()
         out = (out or key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in LEFT_OUT_ROLES
                or key == "style" and bool(re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value)))
-        aside = aside or key in ("class", "id") and not named and not LEFT_OUT_WORDS.isdisjoint(value.split())
+        if key in ("class", "id") and not named:
+            words = _name_words(name, value)
+            aside = max(aside, 2 * (not COMMENT_WORDS.isdisjoint(words)), int(not LEFT_OUT_WORDS.isdisjoint(words)))
     return out, aside
 
 
 def _leave_out(elements: list[Element]) -> None:
-    """Leave out elements that seem no part of the text and hold at most half of it, with all inside them."""
-    held = [0 if e.out else e.chars for e in elements]
+    """Leave out elements that seem no part of the text, with all inside them.
+
+    Those that hold the article or the main heading stay; comments may hold
+    articles of their own and go.  Where nothing is left, the largest one stays.
+    """
+    held, main = [0 if e.out else e.chars for e in elements], [e.name in ("article", "main", "h1") and not e.out for e in elements]
     for e in reversed(elements[1:]):
         held[e.parent.number] += held[e.number]
-    for e in elements[1:]:
-        e.out = e.out or e.parent.out or e.aside and 2 * held[e.number] <= held[0]
+        main[e.parent.number] |= main[e.number] and e.aside < 2
+    kept = set()
+    while True:
+        left = [e.out for e in elements]
+        outermost = []
+        for e in elements[1:]:
+            seems = e.aside == 2 or e.aside == 1 and not main[e.number]
+            if seems and e.number not in kept and not left[e.number] and not left[e.parent.number]:
+                outermost.append(e.number)
+                left[e.number] = True
+            left[e.number] = left[e.number] or left[e.parent.number]
+        largest = max(outermost, key=held.__getitem__, default=None)
+        if largest is None or not held[largest] or any(e.chars for e in elements if not left[e.number]):
+            break
+        kept.add(largest)
+    for e in elements:
+        e.out = left[e.number]
 
 
 def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """The page's block elements in page order, and its text blocks with the element each stands in."""
-    root = Element("html", None, False, False, 0)
+    root = Element("html", None, False, 0, 0)
     elements, blocks, at, pieces = [root], [], root, []
     link_depth = place = 0
 
@@ -139,7 +173,7 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             out, aside = _says_left_out(name, match[3], up is not None)
             at = Element(name, at, at.out or out, aside, len(elements))
             elements.append(at)
-        elif not match[1] and any(_says_left_out(name, match[3], True)):  # hidden inline parts
+        elif not match[1] and _says_left_out(name, match[3], True)[0]:  # hidden inline parts
             end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, place)
             place = end.end() if end else place
     add(page[place:])
@@ -194,7 +228,10 @@ def main_text(page: str | None) -> str:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """The pages with their main text in place of their html: page_id, url, text."""
+    """The pages with their main text in place of their html: page_id, url, text.
+
+    Repeated rows are extracted each time; other columns are left out.
+    """
     ship_package(pages.sparkSession)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

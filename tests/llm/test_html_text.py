@@ -56,3 +56,18 @@ def test_names_of_wrappers_and_headings_do_not_remove_the_article():
     for page in (f"<body><div class='page has-sidebar'>{menu}{part}</div></body>", f"<body><form>{menu}{part}</form></body>",
                  f"<body>{menu}<article>{part}</article></body>", f"<body><div class='page sidebar'>{menu}{part}</div></body>"):
         assert main_text(page).split("\n") == ["Earlier work", text.strip(), "People", text.strip()]
+
+
+def test_comments_and_adverts_go_however_long():
+    article = f"<h1>Title</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>"
+    thread = "".join(f"<article class='comment-body'><p>{PARAGRAPH} {i}</p></article>" for i in range(30))
+    want = f"Title\n{PARAGRAPH}\n{PARAGRAPH}"
+    for name in ("comments", "comments-area", "ad-slot", "cookie-banner"):
+        other = thread if "comment" in name else f"<p>{PARAGRAPH}</p>" * 30
+        assert main_text(f"<body><article>{article}</article><div class='{name}'>{other}</div></body>") == want
+        assert main_text(f"<body><div class='post'>{article}</div><div class='{name}'>{other}</div></body>") == want
+
+
+def test_code_and_formulas_stay():
+    assert main_text("<article><pre>x = 1 <span class='token comment'># one</span></pre><p>So <math><mi>x</mi>=<mn>1</mn>"
+                     "<annotation>x=1</annotation></math>.</p></article>") == "x = 1 # one\nSo x=1."
