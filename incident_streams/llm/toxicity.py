@@ -1,122 +1,81 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms are words and their beginnings.  Texts become TF-IDF vectors over all
-their terms, in which terms that go with a label count for more.  An inverted
-index holds the examples by their rarer terms; the most common terms stand in
-blocks of like examples.  A block's largest weight per common term bounds the
-cosine of all its examples, so blocks that cannot hold a nearer example are
-skipped: the neighbours are exact.  Their votes, weighted by closeness, give
-the score.
+Terms are words, cut to their stem so that endings don't matter.  Texts become
+TF-IDF vectors over all their terms, in which terms that go with a label count
+for more.  An inverted index holds the examples: posting lists for the rarer
+terms, and blocks of like examples with their weights for the most common ones.
+What a text shares with an example through its rarer terms, and a block's
+largest weight per common term, bound the cosine of all the block's examples, so
+blocks that cannot hold a nearer example are skipped: the neighbours are exact.
+Their votes, weighted by closeness, give the score.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
-import zlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incident_streams.llm.common import kept_rows, pinned, read_table, text_key
+from incident_streams.llm.lexical import text_terms
 from incident_streams.runtime import ship_package
 
-# The most labelled texts that are learned from.
-EXAMPLES = 20_000
+# The most labelled texts that are learned from, and the most characters that they have together.
+EXAMPLES, EXAMPLE_CHARS = 8_000, 50_000_000
 # A log-likelihood ratio between a term and the label beyond this, far beyond chance, adds to the term's weight.
 ASSOCIATED = 30.0
-BEGINNINGS = (4, 5, 6, 7)
+# UTF-8 bytes of a word that make its term.
+STEM = 7
 NEIGHBOURS = 15
 BLOCK = 512
 # Terms whose weights are held for every example, and texts that are compared at once.
-COMMON = 4096
+COMMON = 512
 TOGETHER = 256
-WORD = re.compile(r"[^\W\d_]+")
 
 
-def word_terms(word: str) -> list[str]:
-    """A word and its beginnings, marked by a leading hyphen."""
-    return [word, *["-" + word[:n] for n in BEGINNINGS if len(word) >= n]]
+class Counts(NamedTuple):
+    """A text's terms by number, how often it has each, and what terms that no example has add to its squared length."""
 
+    terms: np.ndarray
+    counts: np.ndarray
+    others: float = 0.0
 
-class Vectoriser(dict):
-    """Counts the terms of texts by number; holds the numbers of the words it has seen.
-
-    Terms that come up after ``close`` get numbers from ``known`` on, and are
-    forgotten when there are too many.
-    """
-
-    def __init__(self):
-        super().__init__()
-        self.number: dict[str, int] = {}
-        self.others: dict[str, int] = {}
-        self.known: int | None = None
-
-    def __reduce__(self):
-        return _vectoriser, (list(self.number),)
-
-    def __missing__(self, word: str) -> list[int]:
-        numbers = self[word] = [self._number(term) for term in word_terms(word)]
-        return numbers
-
-    def _number(self, term: str) -> int:
-        if self.known is None:
-            return self.number.setdefault(term, len(self.number))
-        found = self.number.get(term)
-        return self.others.setdefault(term, self.known + len(self.others)) if found is None else found
-
-    def close(self) -> None:
-        self.known = len(self.number)
-        self.clear()
-
-    def __call__(self, text: str | None) -> dict[int, int]:
-        if self.known is not None and len(self) > 1 << 18:
-            self.clear()
-            self.others.clear()
-        return Counter(chain.from_iterable(map(self.__getitem__, WORD.findall((text or "").lower()))))
-
-
-def _vectoriser(terms: list[str]) -> Vectoriser:
-    made = Vectoriser()
-    made.number = {term: i for i, term in enumerate(terms)}
-    made.close()
-    return made
+    @classmethod
+    def of(cls, counts: dict[int, int]) -> "Counts":
+        terms = np.array(sorted(counts), np.int32)
+        return cls(terms, np.array([counts[t] for t in terms], np.int32))
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, most of them small, by byte: the upper bytes take next to no room."""
-    return zlib.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 4).T), 1)
+def _terms(texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+    """The terms of several texts one after the other, and the text that each is from."""
+    words = [text_terms(text) for text in texts]
+    terms = pc.binary_slice(pa.array(list(chain.from_iterable(words)), pa.binary()), 0, STEM)
+    return terms, np.repeat(np.arange(len(texts)), [len(w) for w in words])
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+def known_terms(texts: list[str | None]) -> pa.Array:
+    """All terms of the examples; their places are their numbers."""
+    return pa.concat_arrays([pa.array([], pa.binary()), *(_terms(texts[at:at + TOGETHER])[0].unique() for at in range(0, len(texts), TOGETHER))]).unique()
 
 
-class _Counts:
-    """Term counts in two arrays, read like a dictionary."""
-
-    __slots__ = ("terms", "counts")
-
-    def __init__(self, counts: dict[int, int]):
-        self.terms = np.fromiter(counts.keys(), np.int32, len(counts))
-        self.counts = np.fromiter(counts.values(), np.int32, len(counts))
-
-    def __len__(self) -> int:
-        return len(self.terms)
-
-    def __iter__(self) -> Iterator[int]:
-        return iter(self.terms)
-
-    def keys(self) -> np.ndarray:
-        return self.terms
-
-    def values(self) -> np.ndarray:
-        return self.counts
+def count_terms(texts: list[str | None], known: pa.Array) -> list[Counts]:
+    """The terms of each text."""
+    terms, text = _terms(texts)
+    number = pc.fill_null(pc.index_in(terms, value_set=known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+    seen, counts = np.unique((text * max(len(known), 1) + number)[number >= 0], return_counts=True)
+    ends = np.searchsorted(seen, np.arange(len(texts) + 1) * max(len(known), 1))
+    new = terms.filter(pa.array(number < 0)).dictionary_encode()
+    unseen, repeats = np.unique(text[number < 0] * max(len(new.dictionary), 1) + new.indices.to_numpy(), return_counts=True)
+    others = np.bincount(unseen // max(len(new.dictionary), 1), (1 + np.log(repeats)) ** 2, len(texts))
+    seen = (seen % max(len(known), 1)).astype(np.int32)
+    return [Counts(seen[a:b], counts[a:b], float(more)) for a, b, more in zip(ends, ends[1:], others)]
 
 
 class ExampleIndex:
@@ -126,13 +85,9 @@ class ExampleIndex:
     others, which only add to a text's length.
     """
 
-    def __init__(self, vectors: Iterable[dict[int, int]], labels: list[int], ids: list[int], idf: np.ndarray, unseen: float = 1.0):
-        self.idf = np.append(idf, unseen)
-        held = []
-        for counts in vectors:
-            terms, n = np.fromiter(counts.keys(), np.int32, len(counts)), np.fromiter(counts.values(), np.int32, len(counts))
-            order = np.argsort(terms)
-            held.append((terms[order], n[order]))
+    def __init__(self, vectors: list[Counts], labels: list[int], ids: list[int], idf: np.ndarray, unseen: float = 1.0):
+        self.idf, self.unseen = idf, unseen
+        held = [(counts.terms, counts.counts) for counts in vectors]
         filled = [i for i, (terms, _) in enumerate(held) if len(terms)]
         without = [labels[i] for i, (terms, _) in enumerate(held) if not len(terms)]
         self.base_rate = (sum(without) + 0.5 * (sum(labels) + 1) / (len(labels) + 2)) / (len(without) + 0.5)  # without terms
@@ -170,14 +125,9 @@ class ExampleIndex:
         return np.argsort(nearest, kind="stable")
 
     def __getstate__(self) -> dict:
-        """The examples packed, without what is laid out where they are used."""
-        kept = "idf base_rate common column labels ids first".split()
-        return {name: self.__dict__[name] for name in kept} | {
-            "terms": _packed(np.diff(self.terms, prepend=np.int32(0))), "counts": _packed(self.counts)}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state, blocks=None, counts=_unpacked(state["counts"]),
-                             terms=np.cumsum(_unpacked(state["terms"]), dtype=np.int32))
+        """The examples without what is laid out where they are used."""
+        kept = "idf unseen base_rate common column labels ids first terms counts".split()
+        return {name: self.__dict__[name] for name in kept} | {"blocks": None}
 
     def _lay_out(self) -> None:
         n = len(self.ids)
@@ -196,14 +146,12 @@ class ExampleIndex:
         self.start = np.searchsorted(self.terms[rare], np.arange(len(self.column) + 1))
         self.posted, self.posted_values = places[rare], self.values[rare]
 
-    def weights(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def weights(self, text: Counts) -> tuple[np.ndarray, np.ndarray]:
         """A text's terms that examples have, and their TF-IDF weights; all its terms have length 1 together."""
-        terms = np.fromiter(counts.keys(), np.int64, len(counts))
-        values = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[np.minimum(terms, len(self.idf) - 1)]
-        seen = terms < len(self.idf) - 1
-        return terms[seen], values[seen] / np.sqrt((values ** 2).sum())
+        values = (1 + np.log(text.counts)) * self.idf[text.terms]
+        return text.terms, values / max(np.sqrt((values ** 2).sum() + text.others * self.unseen ** 2), 1e-9)
 
-    def nearest(self, counts: dict[int, int], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
+    def nearest(self, counts: Counts, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The k examples with the largest cosine above 0, as (cosine, place); equal ones by place."""
         return self.nearest_of([self.weights(counts)], k)[0]
 
@@ -268,10 +216,14 @@ class ExampleIndex:
         texts = [(self.terms[self.first[p]:self.first[p + 1]].astype(np.int64), self.values[self.first[p]:self.first[p + 1]].astype(float)) for p in places]
         return [self.vote([n for n in near if n[1] != place][:NEIGHBOURS]) for place, near in zip(places, self.nearest_of(texts, NEIGHBOURS + 1))]
 
-    def score_of(self, texts: list[dict[int, int]], curve: tuple[float, float]) -> list[tuple[float, list[int]]]:
-        """The chance that each text is toxic, and the ids of the examples that say so, nearest first."""
+    def score_of(self, texts: list[Counts], own: list[int | None], curve: tuple[float, float]) -> list[tuple[float, list[int]]]:
+        """The chance that each text is toxic, and the ids of the examples that say so, nearest first.
+
+        ``own`` has the texts' ids: an example has no vote on itself.
+        """
         out = []
-        for near in self.nearest_of([self.weights(counts) for counts in texts]):
+        for found, doc_id in zip(self.nearest_of([self.weights(text) for text in texts], NEIGHBOURS + 1), own):
+            near = [n for n in found if self.ids[n[1]] != doc_id][:NEIGHBOURS]
             odds = curve[0] * _log_odds(np.array(self.vote(near))) + curve[1]
             out.append((float(1 / (1 + np.exp(-odds))), [self.ids[place] for _, place in near]) if near else (self.base_rate, []))
         return out
@@ -293,11 +245,11 @@ def _log_odds(chance: np.ndarray) -> np.ndarray:
     return np.log(chance / (1 - chance))
 
 
-def telling(vectors: list[dict[int, int]], labels: list[int], terms: int) -> np.ndarray:
+def telling(vectors: list[Counts], labels: list[int], terms: int) -> np.ndarray:
     """How much more each term counts for going with a label: 1 for most."""
     seen = np.zeros((2, terms))
     for counts, label in zip(vectors, labels):
-        seen[label, np.fromiter(counts, np.int64, len(counts))] += 1
+        seen[label, counts.terms] += 1
     sizes = np.maximum(np.bincount(np.array(labels, int), minlength=2), 1)
     expected = seen.sum(axis=0) * sizes[:, None] / sizes.sum()
     ratio = 2 * (seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))).sum(axis=0)
@@ -307,24 +259,23 @@ def telling(vectors: list[dict[int, int]], labels: list[int], terms: int) -> np.
 def _learn(spark: SparkSession, texts: DataFrame, chosen: DataFrame) -> tuple:
     """Broadcast numbers of terms and index of examples, and the curve from votes to chances."""
     known = pinned(texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]))
-    vectoriser, vectors, labels, ids = Vectoriser(), [], [], []
-    for row in known.toLocalIterator():
-        counts = vectoriser(row["text"])
-        vectors.append(_Counts(counts))
-        labels.append(row["label"])
-        ids.append(row["doc_id"])
-    vectoriser.close()
-    terms = len(vectoriser.number)
-    numbers = spark.sparkContext.broadcast(vectoriser)
-    del vectoriser  # large
+    earlier = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = known.select("doc_id", F.sum(F.length("text")).over(earlier).alias("before"))
+    few = known.join(F.broadcast(sizes.filter(F.col("before").isNull() | (F.col("before") < EXAMPLE_CHARS))), "doc_id")
+    rows = few.select("doc_id", "label", "text").collect()  # no more than EXAMPLE_CHARS and one text
+    labels, ids = [row["label"] for row in rows], [row["doc_id"] for row in rows]
+    known_to_all = known_terms([row["text"] for row in rows])
+    vectors = list(chain.from_iterable(count_terms([row["text"] for row in rows[at:at + TOGETHER]], known_to_all) for at in range(0, len(rows), TOGETHER)))
+    terms = len(known_to_all)
+    numbers = spark.sparkContext.broadcast(known_to_all)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectorise, found, n = numbers.value, np.zeros(terms, np.int64), 0
+        found, n = np.zeros(terms, np.int64), 0
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                seen = np.fromiter(vectorise(text), np.int64)
-                found[seen[seen < terms]] += 1
-                n += 1
+            for at in range(0, batch.num_rows, TOGETHER):
+                texts = batch.column("text").slice(at, TOGETHER).to_pylist()
+                found += np.bincount(np.concatenate([counts.terms for counts in count_terms(texts, numbers.value)]), minlength=terms)
+                n += len(texts)
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(found[at], n))], names=["term", "n"])
 
@@ -359,7 +310,7 @@ def _scored_rows(docs: DataFrame, labelled: DataFrame, examples: int = EXAMPLES)
             for at in range(0, batch.num_rows, TOGETHER):
                 part = batch.slice(at, TOGETHER)
                 texts = part.column("text").to_pylist()
-                out = index.value.score_of([numbers.value(text) for text in texts], curve)
+                out = index.value.score_of(count_terms(texts, numbers.value), part.column("doc_id").to_pylist(), curve)
                 digests = [hashlib.sha256((text or "").encode()).digest() for text in texts]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(digests, pa.binary()), pa.array([s for s, _ in out], pa.float64()),
                                                   pa.array([n for _, n in out], pa.list_(pa.int64()))], names=["doc_id", "digest", "score", "neighbours"])
@@ -371,7 +322,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, examples: int = EXAMPLE
     """Score every document: doc_id, score (0 to 1), neighbours (ids of the nearest examples).
 
     ``labelled`` has doc_id and toxic (0 or 1; null is no label).  At most
-    ``examples`` of its rows, chosen by a hash of their ids, are learned from;
+    ``examples`` of its rows, chosen by a hash of their ids, are learned from,
+    fewer where their texts are very long; an example has no vote on itself;
     term frequencies for the weights come from all documents.  Terms that no example has count
     as the rarest ones.  A text that shares no term with any example, as null
     and empty ones, scores the rate of toxic texts among examples without

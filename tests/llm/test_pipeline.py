@@ -16,8 +16,22 @@ def test_every_stage_takes_effect(spark, sf001):
     assert set(copies.values()) == {1, 2}
     words = docs.filter(docs.doc_id.isin(list(texts))).select("text").collect()
     assert sum(len(r.text.split()) for r in rows) / sum(len(r.text.split()) for r in words) > 1.4
-    clean = spark.read.parquet(f"{sf001}/labels.parquet").join(docs, "doc_id").filter("toxic = 0").count()
-    assert len(texts) > 0.85 * docs.select("text").distinct().count() and clean
+
+
+def test_filters_keep_clean_and_different_documents(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, sf001).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+        left[name] = docs.select("doc_id", "text").collect()
+    judged = {r.doc_id: r.toxic for r in labels.collect() if r.toxic is not None}
+    kept = {r.doc_id for r in left["toxicity"]}
+    assert sum(i in kept for i, toxic in judged.items() if not toxic) >= 0.98 * sum(not toxic for toxic in judged.values())
+    assert sum(i in kept for i, toxic in judged.items() if toxic) <= 0.2 * sum(judged.values())
+    assert len(left["exact_dedup"]) == len({" ".join(r.text.split()) for r in left["toxicity"]})
+    assert 0.95 * len(left["exact_dedup"]) <= len(left["near_dedup"]) < len(left["exact_dedup"])
 
 
 def test_stages_take_odd_and_empty_tables(spark, tmp_path):

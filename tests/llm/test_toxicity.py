@@ -3,22 +3,22 @@ import random
 import numpy as np
 import pytest
 
-from incident_streams.llm.toxicity import ExampleIndex, document_toxicity, drop_toxic, score_toxicity
+from incident_streams.llm.toxicity import Counts, ExampleIndex, document_toxicity, drop_toxic, score_toxicity
 from tests.llm.rows import ODD, documents
 
 
 def test_neighbours_equal_those_of_a_full_scan():
     rng = random.Random(5)
     idf = np.array([rng.uniform(1, 5) for _ in range(40)])
-    vectors = [{rng.randrange(40): rng.randrange(1, 6) for _ in range(rng.randrange(7))} for _ in range(700)]
+    vectors = [Counts.of({rng.randrange(40): rng.randrange(1, 6) for _ in range(rng.randrange(7))}) for _ in range(700)]
     index = ExampleIndex(vectors, [rng.randrange(2) for _ in vectors], list(range(700)), idf)
 
     def cosine(a, b):
         (ta, wa), (tb, wb) = index.weights(a), index.weights(b)
         return sum(x * y for i, x in zip(ta, wa) for j, y in zip(tb, wb) if i == j)
 
-    for query in [v for v in vectors[:60] if v]:
-        want = sorted((cosine(query, v) for v in vectors if v), reverse=True)
+    for query in [v for v in vectors[:60] if len(v.terms)]:
+        want = sorted((cosine(query, v) for v in vectors if len(v.terms)), reverse=True)
         got = [c for c, _ in index.nearest(query)]
         assert got == pytest.approx([c for c in want[:15] if c > 1e-9], abs=1e-6)
         assert all(c == pytest.approx(cosine(query, vectors[index.ids[place]]), abs=1e-6) for c, place in index.nearest(query))
@@ -61,6 +61,14 @@ def test_texts_without_telling_words_have_neighbours(spark):
     assert got[3].score < got[4].score
 
 
+def test_an_example_has_no_vote_on_itself(spark):
+    docs = documents(spark, [(1, "one two three four"), (2, "one two five six"), (3, "one two seven eight")])
+    for label in (0, 1):
+        labels = spark.createDataFrame([(1, label), (2, 0), (3, 1)], "doc_id long, toxic int")
+        got = {r.doc_id: r for r in score_toxicity(docs, labels).collect()}
+        assert all(i not in got[i].neighbours and len(got[i].neighbours) == 2 for i in got)
+
+
 def test_odd_rows(spark):
     labels = spark.createDataFrame([(1, 1), (2, None), (5, 0), (5, 1), (None, 1), (99, 1)], "doc_id long, toxic int")
     for docs, table in ((ODD, labels), (ODD, labels.limit(0)), ([], labels)):
