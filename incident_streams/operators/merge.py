@@ -28,27 +28,33 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], gap_ms: int) -> D
             .drop("_opens"))
 
 
-def merge_sessions(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
+def merge_sessions(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], gap_ms: int, *,
+                   flags: Sequence[str] = (), entry_order: str = "_prio") -> DataFrame:
     """Unite stored sessions with sessions of new records.
 
-    Both inputs have ``keys, start_ms, end_ms, n_events, state``.  Chained
-    sessions merge: bounds widen, counts add, and maps unite with an entry of
-    ``fresh`` replacing a stored entry under the same key.  Stored sessions
-    that absorb nothing come out unchanged (a null map stays null).
+    Both inputs have ``keys, start_ms, end_ms, n_events`` and, where sessions
+    carry a map, ``state``.  Chained sessions merge: bounds widen, counts add,
+    and maps unite.  Of entries under the same key the one that is largest by
+    ``entry_order`` stays: by default that of ``fresh``, with ``_mv`` the largest
+    value.  Stored sessions that absorb nothing come out unchanged (a null map
+    stays null).  ``flags`` are boolean columns that hold where one part has them.
     """
-    cols = [*keys, "start_ms", "end_ms", "n_events", "state"]
+    maps = ["state"] if "state" in stored.columns else []
+    cols = [*keys, "start_ms", "end_ms", "n_events", *maps, *flags]
     both = (stored.select(*cols, F.lit(0).alias("_prio"))
             .unionByName(fresh.select(*cols, F.lit(1).alias("_prio"))))
     grouped = merge_intervals(both, keys, gap_ms)
     sessions = grouped.groupBy(*keys, "_group").agg(
         F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"),
-        F.sum("n_events").alias("n_events"),
-        F.max(F.col("state").isNotNull()).alias("_has_state"))
+        F.sum("n_events").alias("n_events"), *[F.max(f).alias(f) for f in flags],
+        *[F.max(F.col(m).isNotNull()).alias("_has_state") for m in maps])
+    if not maps:
+        return sessions.drop("_group")
     entries = (grouped.select(*keys, "_group", "_prio", F.explode("state").alias("_mk", "_mv"))
-               .groupBy(*keys, "_group", "_mk").agg(F.max_by("_mv", "_prio").alias("_mv")))
-    maps = entries.groupBy(*keys, "_group").agg(
+               .groupBy(*keys, "_group", "_mk").agg(F.max_by("_mv", entry_order).alias("_mv")))
+    united = entries.groupBy(*keys, "_group").agg(
         F.map_from_entries(F.array_sort(F.collect_list(F.struct("_mk", "_mv")))).alias("state"))
-    return (sessions.join(maps, [*keys, "_group"], "left")
+    empty = F.create_map().cast(stored.schema["state"].dataType)
+    return (sessions.join(united, [*keys, "_group"], "left")
             .select(*keys, "start_ms", "end_ms", "n_events",
-                    F.when(F.col("_has_state"), F.coalesce("state", F.create_map().cast("map<string,int>")))
-                    .alias("state")))
+                    F.when(F.col("_has_state"), F.coalesce("state", empty)).alias("state"), *flags))

@@ -18,69 +18,62 @@ from incident_streams.plans.incidents import (
     INCIDENT_TIMEOUTS_SQL, OPEN_SESSIONS_SQL, SESSION_COUNTS_SQL, SESSION_PATTERNS_SQL,
 )
 from incident_streams.plans.reports import MISSING_FOLLOWUP_SQL
+from incident_streams.plans.store import SESSION_MERGE_SQL, session_store_compaction
 from incident_streams.plans.ingest import JSON_EVENT_INGEST_SQL, MISSING_FOLLOWUP_FINAL_SQL
 from incident_streams.sources.avro_messages import decode_messages
 from incident_streams.sources.reports import judge_reports
 from incident_streams.sources.topics import ENVELOPE_SCHEMA, RECORD_ID, utf8_text
-from incident_streams.sources.trees import parse_trees
 from incident_streams.streaming.common import (
     StreamPaths, batch_overwrite_sink, event_time, file_sink, read_batches, run_to_end, table_stream,
 )
-from incident_streams.streaming.lateness import read_late_drops, report_late_drops
+from incident_streams.streaming.replay import PORTIONS, deliver
 from incident_streams.streaming.sessions import final_sessions
 from incident_streams.streaming.stateful import VersionRules, session_version_stream
+from incident_streams.streaming.tables import (
+    SessionTable, closed_sessions, current_sessions, read_committed, run_session_table, stored_entries,
+)
 
 DAY_MS = 24 * 3600 * 1000
-# How far one topic partition may run behind another.  Stream time follows the fastest one, so
-# streams that can retract keep their sessions open that much longer than the grace.
-PARTITION_SKEW_MS = DAY_MS
+# How far one topic partition may run behind another in the streams that publish a version per record.
+# Their stream time follows the fastest partition, so they keep sessions open that much longer than the grace.
+PARTITION_SKEW_MS = 7 * DAY_MS
 
 SESSION_COLUMNS = T.StructType([
     T.StructField("incidence_id", T.LongType()), T.StructField("start_ms", T.LongType()),
     T.StructField("end_ms", T.LongType()), T.StructField("n_events", T.LongType())])
-ALERT_COLUMNS = T.StructType([
-    T.StructField("session_key", T.StringType()), T.StructField("start_ms", T.LongType()),
-    T.StructField("end_ms", T.LongType()), T.StructField("n_events", T.LongType())])
+
+
+INCIDENT = T.StructField("incidence_id", T.LongType())
+SESSION_KEY = T.StructField("session_key", T.StringType())
 
 
 def incident_timeouts_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 5_000,
                              grace_ms: int = DAY_MS - 5_000, max_files_per_trigger: int | None = None,
-                             name: str | None = "incident_events",
-                             paths: StreamPaths | None = None, plain_counts: bool = False) -> DataFrame:
+                             name: str | None = "incident_events", paths: StreamPaths | None = None) -> DataFrame:
     """Each incident session emitted once, when the stream clock passes its end plus the grace."""
     paths = paths or StreamPaths.fresh(spark, "incident-timeouts-stream")
-    src = table_stream(spark, tables_dir, name, INCIDENT_EVENT_SCHEMA,
-                       max_files_per_trigger=max_files_per_trigger)
-    closed = final_sessions(src.withColumn("ts", event_time(F.col("record_ts"))), ["incidence_id"], "ts",
-                            gap_ms, grace_ms, ["topic_partition", "record_offset"], plain_counts=plain_counts)
-    run_to_end(file_sink(closed, paths))
-    return spark.read.schema(SESSION_COLUMNS).parquet(paths.sink)
-
+    src = table_stream(spark, tables_dir, name, INCIDENT_EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    events = src.where(F.col("incidence_id").isNotNull()).select(
+        "incidence_id", "topic_partition", "record_offset", F.unix_millis("record_ts").alias("time_ms"))
+    table = SessionTable(paths.sink, INCIDENT, gap_ms, grace_ms, outputs=("closed", "late"))
+    run_session_table(events, table, paths)
+    return closed_sessions(spark, table)
 
-def final_alert_stream(trees: DataFrame, *, gap_ms: int = 10_000,
-                       grace_ms: int = DAY_MS - 10_000) -> DataFrame:
-    """Alerts for single-record sessions of the record key, emitted once when final.
 
-    Payloads are parsed into JSON trees at the source; a null or broken
-    payload still counts in its key's session.
-    """
-    parsed = parse_trees(trees).where(F.col("record_key").isNotNull()).select(
-        *RECORD_ID, utf8_text("record_key").alias("session_key"), event_time(F.col("record_ts")).alias("ts"))
-    closed = final_sessions(parsed, ["session_key"], "ts", gap_ms, grace_ms, RECORD_ID)
-    return closed.where(F.col("n_events") == 1)
-
-
-def run_final_alerts(spark: SparkSession, folder: str, paths: StreamPaths, *,
-                     name: str | None = "tree_records") -> DataFrame:
+def run_final_alerts(spark: SparkSession, folder: str, paths: StreamPaths, *, gap_ms: int = 10_000,
+                     grace_ms: int = DAY_MS - 10_000, name: str | None = "tree_records") -> DataFrame:
     """Run (or resume) the final-alert stream over the tree topic files in ``folder``.
 
-    The checkpoint records offsets and session state, so a resumed run reads
-    only files it has not processed; the file sink's log makes a batch that is
-    replayed after a crash write nothing twice.
+    Alerts are single-record sessions of the record key, emitted once when
+    final; a null or broken payload still counts in its key's session.  The
+    checkpoint records which files were read, so a resumed run reads only new
+    ones; a batch that is replayed after a stop replaces what it had written.
     """
-    src = table_stream(spark, folder, name, ENVELOPE_SCHEMA)
-    run_to_end(file_sink(final_alert_stream(src), paths))
-    return spark.read.schema(ALERT_COLUMNS).parquet(paths.sink)
+    records = table_stream(spark, folder, name, ENVELOPE_SCHEMA).where(F.col("record_key").isNotNull()).select(
+        utf8_text("record_key").alias("session_key"), "topic_partition", "record_offset", F.unix_millis("record_ts").alias("time_ms"))
+    table = SessionTable(paths.sink, SESSION_KEY, gap_ms, grace_ms)
+    run_session_table(records, table, paths)
+    return closed_sessions(spark, table).where(F.col("n_events") == 1)
 
 
 def missing_followup_final_stream(spark: SparkSession, tables_dir: str, *,
@@ -303,36 +296,84 @@ def held_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
                         F.col("value.count").alias("n_events"))
 
 
-def open_sessions_stream(spark: SparkSession, tables_dir: str, *,
+def open_sessions_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 5_000, grace_ms: int = DAY_MS - 5_000,
                          paths: StreamPaths | None = None) -> DataFrame:
-    """Run the incident-timeout stream over the available input, stop it, and
+    """Run a stream of final sessions over the available input, stop it, and
     list the sessions its checkpointed state still holds open."""
     paths = paths or StreamPaths.fresh(spark, "open-sessions-stream")
-    incident_timeouts_stream(spark, tables_dir, paths=paths, plain_counts=True)
+    src = table_stream(spark, tables_dir, "incident_events", INCIDENT_EVENT_SCHEMA)
+    closed = final_sessions(src.withColumn("ts", event_time(F.col("record_ts"))), ["incidence_id"], "ts",
+                            gap_ms, grace_ms, ["topic_partition", "record_offset"])
+    run_to_end(file_sink(closed, paths))
     return held_sessions(spark, paths.checkpoint)
 
 
 OPEN_SESSIONS_STREAM_SQL = OPEN_SESSIONS_SQL
 
 
-LATE_DROP_COLUMNS = T.StructType([
-    T.StructField("topic_partition", T.IntegerType()), T.StructField("record_offset", T.LongType()),
-    T.StructField("incidence_id", T.LongType()), T.StructField("time_ms", T.LongType())])
+LATE_COLUMNS = T.StructType([
+    INCIDENT, T.StructField("topic_partition", T.IntegerType()), T.StructField("record_offset", T.LongType()),
+    T.StructField("time_ms", T.LongType()), T.StructField("clock_ms", T.LongType())])
 
 
-def late_drops(spark: SparkSession, folder: str, *, grace_ms: int = DAY_MS - 5_000,
-               max_files_per_trigger: int | None = None, name: str | None = "incident_events",
-               paths: StreamPaths | None = None) -> DataFrame:
-    """The incident events that the incident-timeout stream drops as late.
+def late_drop_stream(spark: SparkSession, tables_dir: str, *, grace_ms: int = DAY_MS - 5_000, portions: int = PORTIONS,
+                     paths: StreamPaths | None = None) -> DataFrame:
+    """The incident events that the incident-timeout stream left out as late, over a replay in offset order.
 
-    Streams the incident-event files in ``folder`` with the same micro-batches
-    as the session stream, and returns
-    each late record with the watermark that dropped it and its batch.
+    Each has the clock of its partition, which it was more than the grace
+    behind, and the micro-batch that left it out.
     """
     paths = paths or StreamPaths.fresh(spark, "late-drops")
-    src = table_stream(spark, folder, name, INCIDENT_EVENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-    recs = src.select("topic_partition", "record_offset", "incidence_id",
-                      F.unix_millis(event_time(F.col("record_ts"))).alias("time_ms"))
-    # a record is late once its time plus the gap is behind the watermark, which trails by grace minus gap
-    report_late_drops(recs, "time_ms", grace_ms, paths, LATE_DROP_COLUMNS.names)
-    return read_late_drops(spark, paths, LATE_DROP_COLUMNS)
+    dump = spark.read.schema(INCIDENT_EVENT_SCHEMA).parquet(f"{tables_dir}/incident_events.parquet")
+    for _ in deliver(dump, f"{paths.sink}/topic/incident_events.parquet", portions=portions):
+        incident_timeouts_stream(spark, f"{paths.sink}/topic", grace_ms=grace_ms, paths=paths)
+    return read_committed(spark, paths.sink, "late", LATE_COLUMNS)
+
+
+def session_merge_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int = 5_000, grace_ms: int = DAY_MS - 5_000,
+                         paths: StreamPaths | None = None) -> DataFrame:
+    """A session stream that starts from the sessions a previous run stored; returns the current table of sessions.
+
+    Events are placed by their payload time.  An event unites all sessions of its incident within
+    the gap, stored or new.  A resumed run goes on from its own sessions, not from the store.
+    """
+    paths = paths or StreamPaths.fresh(spark, "session-merge-stream")
+    src = table_stream(spark, tables_dir, "incident_events", INCIDENT_EVENT_SCHEMA)
+    events = src.where(F.col("incidence_id").isNotNull()).select(
+        "incidence_id", "topic_partition", "record_offset", F.col("event_time_ms").alias("time_ms"),
+        F.col("event_time_ms").alias("entry_time"), F.coalesce("incidence_type", F.lit(0)).alias("entry_value"))
+    table = SessionTable(paths.sink, INCIDENT, gap_ms, grace_ms, with_maps=True, outputs=("changes",))
+    run_session_table(events, table, paths, stored_entries(session_store_compaction(spark, tables_dir)))
+    return current_sessions(spark, table)
+
+
+SESSION_MERGE_STREAM_SQL = SESSION_MERGE_SQL
+
+TOPICS = ("report_records", "tree_records", "line_records", "event_messages")
+
+
+def topic_replay_stream(spark: SparkSession, tables_dir: str, *, portions: int = PORTIONS, topics: tuple[str, ...] = TOPICS,
+                        paths: StreamPaths | None = None) -> DataFrame:
+    """Topic dumps replayed as one stream in offset order, each portion as a micro-batch of its own.
+
+    Returns the records as the stream met them, with their portion.  Other streaming jobs read
+    the same portions (see :func:`incident_streams.streaming.replay.deliver`).
+    """
+    paths = paths or StreamPaths.fresh(spark, "topic-replay")
+    dump = spark.read.schema(ENVELOPE_SCHEMA).parquet(*[f"{tables_dir}/{name}.parquet" for name in topics])
+    schema = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("portion", T.IntegerType())])
+    for _ in deliver(dump, f"{paths.sink}/topic/records.parquet", ["topic", "topic_partition"], portions):
+        run_to_end(file_sink(table_stream(spark, f"{paths.sink}/topic", "records", schema),
+                             StreamPaths(paths.checkpoint, f"{paths.sink}/records")))
+    return spark.read.schema(schema).parquet(f"{paths.sink}/records")
+
+
+TOPIC_REPLAY_STREAM_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, topic_partition, record_offset, record_ts, record_key, record_value
+  FROM (SELECT * FROM report_records UNION ALL SELECT * FROM tree_records
+        UNION ALL SELECT * FROM line_records UNION ALL SELECT * FROM event_messages)),
+ends AS (SELECT topic, topic_partition, min(record_offset) AS low, max(record_offset) AS high FROM records GROUP BY ALL)
+SELECT topic, topic_partition, record_offset, record_ts, record_key, record_value,
+       CAST(1 + 8 * (record_offset - low) // (high - low + 1) AS INTEGER) AS portion
+FROM records JOIN ends USING (topic, topic_partition)"""

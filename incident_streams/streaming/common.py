@@ -35,12 +35,12 @@ def table_stream(spark: SparkSession, folder: str, name: str | None, schema: T.S
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if name and _is_folder(spark, f"{folder}/{name}.parquet"):
+    if name and is_folder(spark, f"{folder}/{name}.parquet"):
         return reader.parquet(f"{folder}/{name}.parquet")
     return reader.option("pathGlobFilter", f"{name}.parquet" if name else "*.parquet").parquet(folder)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path of any file system that Spark reads is a folder."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(where)

@@ -15,29 +15,21 @@ from pyspark.sql import functions as F
 
 
 def final_sessions(records: DataFrame, keys: Sequence[str], ts_col: str, gap_ms: int,
-                   grace_ms: int, identity: Sequence[str], *, plain_counts: bool = False) -> DataFrame:
+                   grace_ms: int, identity: Sequence[str]) -> DataFrame:
     """Closed sessions ``keys, start_ms, end_ms, n_events`` of a record stream.
 
     ``ts_col`` is a millisecond TIMESTAMP; ``identity`` names the columns that
-    identify a record, whose repeated copies are counted once: a session keeps
-    its records' identities, so that no deduplication step with an expiry of
-    its own drops a record that the session would still take.  With
-    ``plain_counts`` copies are dropped ahead of the sessions, by identities
-    kept for good, and the sessions' state holds counts that can be read.
+    identify a record; repeated copies are dropped ahead of the sessions, by
+    identities kept for good, so the sessions' state holds plain counts.
     """
     if grace_ms < gap_ms:
         raise ValueError("grace must be at least the gap")
     delay = f"{grace_ms - gap_ms} milliseconds"
     ms = F.unix_millis(F.col(ts_col))
-    keyed = records.withWatermark(ts_col, delay)
-    if plain_counts:
-        keyed = keyed.dropDuplicates(list(identity))
-        count = F.count(F.lit(1))
-    else:
-        count = F.size(F.collect_set(F.struct(*identity))).cast("long")
+    keyed = records.withWatermark(ts_col, delay).dropDuplicates(list(identity))
     for k in keys:
         keyed = keyed.where(F.col(k).isNotNull())
     return (keyed.groupBy(*keys, F.session_window(ts_col, f"{gap_ms} milliseconds"))
             .agg(F.min(ms).alias("start_ms"), F.max(ms).alias("end_ms"),
-                 count.alias("n_events"))
+                 F.count(F.lit(1)).alias("n_events"))
             .drop("session_window"))
