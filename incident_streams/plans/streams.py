@@ -6,6 +6,8 @@ Each run gets a fresh checkpoint and sink under the checkpoint root.  Pass
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -347,6 +349,27 @@ def session_merge_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int =
     return current_sessions(spark, table)
 
 
+def incident_sinks(spark: SparkSession, folder: str, paths: StreamPaths, *, gap_ms: int = 5_000, grace_ms: int = 10 * 365 * DAY_MS,
+                   wrote: Callable[[str, int], None] | None = None) -> None:
+    """Bring a count sink and a pattern sink up to date with the incident events in ``folder``; readers see both change at once."""
+    src = table_stream(spark, folder, "incident_events", INCIDENT_EVENT_SCHEMA)
+    events = src.where(F.col("incidence_id").isNotNull()).select(
+        "incidence_id", "topic_partition", "record_offset", F.unix_millis("record_ts").alias("time_ms"),
+        F.col("event_time_ms").alias("entry_time"), F.coalesce("incidence_type", F.lit(0)).alias("entry_value"))
+    run_session_table(events, _sinks(paths, gap_ms, grace_ms), paths, wrote=wrote)
+
+
+def _sinks(paths: StreamPaths, gap_ms: int = 5_000, grace_ms: int = DAY_MS) -> SessionTable:
+    return SessionTable(paths.sink, INCIDENT, gap_ms, grace_ms, with_maps=True, outputs=("counts", "patterns"))
+
+
+def read_incident_sinks(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """What readers see of both sinks, joined: ``incidence_id, start_ms, end_ms, n_events, state``."""
+    window = ["incidence_id", "start_ms", "end_ms"]
+    counts, patterns = (current_sessions(spark, _sinks(paths), output) for output in ("counts", "patterns"))
+    return counts.join(patterns, window, "full").select(*window, "n_events", "state")
+
+
 SESSION_MERGE_STREAM_SQL = SESSION_MERGE_SQL
 
 TOPICS = ("report_records", "tree_records", "line_records", "event_messages")

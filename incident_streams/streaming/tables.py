@@ -14,14 +14,15 @@ written.  Under the stream's folder lie
 * ``sessions``: the sessions that later records may reach;
 * ``closed``: each session once, when stream time reaches its end plus the grace;
 * ``changes``: upserts of new and changed sessions, and deletes of the windows
-  that they replace;
+  that they replace; ``counts`` and ``patterns`` have the same changes with only
+  the sessions' counts or maps;
 * ``late``: records left out as late;
 * ``commits``: the partitions' clocks after each micro-batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()), T.StructField("last_offset", T.LongType()),
     T.StructField("clock_ms", T.LongType()), T.StructField("batch_id", T.LongType())])
 # A map entry: its value behind what decides between entries of equal time.  Entries of stored sessions come first.
-ENTRY = "struct<fresh: boolean, topic_partition: int, record_offset: bigint, value: int>"
+ENTRY = "struct<fresh: boolean, time_ms: bigint, topic_partition: int, record_offset: bigint, value: int>"
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,8 @@ class SessionTable:
         return T.StructType([*fields, *more])
 
 
+# What the outputs that hold changes say of a session.
+CHANGES = {"changes": ("n_events", "state"), "counts": ("n_events",), "patterns": ("state",)}
 FLAGS = [T.StructField("fresh", T.BooleanType()), T.StructField("final", T.BooleanType())]
 
 
@@ -90,24 +93,41 @@ def _fresh_sessions(records: DataFrame, table: SessionTable) -> DataFrame:
     keys = [table.key.name]
     if not table.with_maps:
         return S.sessions(records, keys, "time_ms", table.gap_ms)
-    entry = F.struct(F.lit(True).alias("fresh"), "topic_partition", "record_offset", F.col("entry_value").alias("value"))
+    entry = F.struct(F.lit(True).alias("fresh"), "time_ms", "topic_partition", "record_offset", F.col("entry_value").alias("value"))
     return session_maps(S.session_labels(records, keys, "time_ms", table.gap_ms), keys, "entry_time", entry,
                         ["time_ms", "topic_partition", "record_offset"])
 
 
+def _values(table: SessionTable, output: str) -> list[T.StructField]:
+    return [f for f in table.schema().fields if f.name in CHANGES[output]]
+
+
+def _changes(stored: DataFrame | None, merged: DataFrame, table: SessionTable, output: str) -> DataFrame:
+    """Upserts of the merged sessions that are new or changed, and deletes of the stored windows that are gone."""
+    values = _values(table, output)
+    upserts = merged.where("fresh").select(F.lit("upsert").alias("op"), *table.window, *[f.name for f in values])
+    if stored is None:
+        return upserts
+    gone = stored.join(merged, table.window, "left_anti").select(
+        F.lit("delete").alias("op"), *table.window, *[F.lit(None).cast(f.dataType).alias(f.name) for f in values])
+    return upserts.unionByName(gone)
+
+
 def stored_entries(sessions: DataFrame) -> DataFrame:
     """Sessions with plain maps as a stream's ``initial`` ones: entries of new records replace theirs."""
     return sessions.withColumn("state", F.transform_values("state", lambda _, value: F.struct(
-        F.lit(False), F.lit(None), F.lit(None), value).cast(ENTRY)))
+        F.lit(False), F.lit(None), F.lit(None), F.lit(None), value).cast(ENTRY)))
 
 
-def update_sessions(batch: DataFrame, batch_id: int, table: SessionTable, initial: DataFrame | None = None) -> None:
+def update_sessions(batch: DataFrame, batch_id: int, table: SessionTable, initial: DataFrame | None = None,
+                    wrote: Callable[[str, int], None] | None = None) -> None:
     """Bring the table up to date with a micro-batch and commit it.
 
     ``batch`` has the key, ``topic_partition``, ``record_offset``, ``time_ms``
     and, with maps, ``entry_time`` and ``entry_value``.  ``initial`` are the
     sessions that a stream starts from; a stream that has committed goes on
-    from its own.
+    from its own.  ``wrote`` is called after each output with changes, before
+    readers see it.
     """
     spark, path = batch.sparkSession, table.path
     before = last_commit(spark, path, batch_id)
@@ -137,12 +157,11 @@ def update_sessions(batch: DataFrame, batch_id: int, table: SessionTable, initia
         closes = ~F.col("final") & (ends <= F.lit(fastest))
         if "closed" in table.outputs:
             merged.where(closes).select(table.schema().names).write.mode("overwrite").parquet(f"{path}/closed/batch_id={batch_id}")
-        if "changes" in table.outputs:
-            upserts = merged.where("fresh").select(F.lit("upsert").alias("op"), *table.schema().names)
-            gone = stored.join(merged, table.window, "left_anti").select(
-                F.lit("delete").alias("op"), *table.window, *[F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema().fields[3:]])
-            changes = upserts if before is None else upserts.unionByName(gone)
-            changes.write.mode("overwrite").parquet(f"{path}/changes/batch_id={batch_id}")
+        for output in table.outputs:
+            if output in CHANGES:
+                _changes(stored if before is not None else None, merged, table, output).write.mode("overwrite").parquet(f"{path}/{output}/batch_id={batch_id}")
+                if wrote:
+                    wrote(output, batch_id)
         if "late" in table.outputs:
             new.where(late).withColumn("clock_ms", F.col("_clock")).drop("_last", "_clock").write.mode("overwrite").parquet(f"{path}/late/batch_id={batch_id}")
         within_reach = F.lit(True) if slowest is None else ends + table.gap_ms >= F.lit(slowest)
@@ -154,9 +173,10 @@ def update_sessions(batch: DataFrame, batch_id: int, table: SessionTable, initia
     commit.coalesce(1).write.mode("overwrite").parquet(f"{path}/commits/batch_id={batch_id}")
 
 
-def run_session_table(records: DataFrame, table: SessionTable, paths: StreamPaths, initial: DataFrame | None = None) -> None:
+def run_session_table(records: DataFrame, table: SessionTable, paths: StreamPaths, initial: DataFrame | None = None,
+                      wrote: Callable[[str, int], None] | None = None) -> None:
     """Bring the table up to date with all records that a stream has now."""
-    run_to_end(records.writeStream.foreachBatch(lambda batch, batch_id: update_sessions(batch, batch_id, table, initial))
+    run_to_end(records.writeStream.foreachBatch(lambda batch, batch_id: update_sessions(batch, batch_id, table, initial, wrote))
                .option("checkpointLocation", paths.checkpoint))
 
 
@@ -165,11 +185,12 @@ def closed_sessions(spark: SparkSession, table: SessionTable) -> DataFrame:
     return read_committed(spark, table.path, "closed", table.schema()).drop("batch_id")
 
 
-def current_sessions(spark: SparkSession, table: SessionTable) -> DataFrame:
-    """All sessions as the stream's changes leave them; needs the output ``changes``."""
-    rows = read_committed(spark, table.path, "changes", T.StructType([T.StructField("op", T.StringType()), *table.schema().fields]))
-    values = table.schema().names[3:]
-    current = apply_changelog(None, rows.withColumnRenamed("batch_id", "seq"), table.window, values)
-    if table.with_maps:
+def current_sessions(spark: SparkSession, table: SessionTable, output: str = "changes") -> DataFrame:
+    """All sessions as an output with changes leaves them."""
+    values = _values(table, output)
+    fields = [T.StructField("op", T.StringType()), *table.schema().fields[:3], *values]
+    rows = read_committed(spark, table.path, output, T.StructType(fields)).withColumnRenamed("batch_id", "seq")
+    current = apply_changelog(None, rows, table.window, [f.name for f in values])
+    if any(f.name == "state" for f in values):
         current = current.withColumn("state", F.transform_values("state", lambda _, entry: entry["value"]))
     return current
