@@ -53,10 +53,11 @@ def _curve(a: pd.Series, b: pd.Series, c: pd.Series) -> pd.Series:
     return pd.Series(hilbert_index(np.stack([a.to_numpy(), b.to_numpy(), c.to_numpy()]), BITS))
 
 
-def _leading(name: str) -> Column:
-    """The first six bytes of a text column as a number that sorts like the text; null first."""
-    head = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(head, 16, 10).cast("long"), F.lit(-1))
+def _cuts(names: DataFrame, name: str, total: int) -> list[str]:
+    """The names at which equal shares of all rows end, in the order of whole names."""
+    wanted = [i * total >> BITS for i in range(1, 1 << BITS)]
+    found = with_position(names.select(name, "doc_id", "text_crc32"), [F.col(name), F.col("doc_id"), F.col("text_crc32")], "at")
+    return [row[0] for row in found.filter(F.col("at").isin(wanted)).select(name).distinct().collect() if row[0] is not None]
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -70,18 +71,20 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     light = pinned(docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
                                F.crc32(text.cast("binary")).alias("text_crc32"),
-                               F.struct(_leading("lang").alias("lang"), _leading("source").alias("source")).alias("meta")))
+                               F.struct("lang", "source").alias("meta")))
     shared = pinned(light.groupBy("text_crc32", "size").agg(F.min("meta").alias("shared"), F.count("*").alias("n"))
                     .filter("n > 1").drop("n"))
     same_meta = (light.join(shared, ["text_crc32", "size"], "left")
                  .withColumn("meta", F.coalesce("shared", "meta")).drop("shared"))
+    total = light.count()
     cuts = F.array(*[F.lit(i / (1 << BITS)) for i in range(1, 1 << BITS)])
-    levels = light.agg(*[F.percentile_approx(c, cuts, 10000).alias(n) for n, c in
-                         (("lang", F.col("meta.lang")), ("source", F.col("meta.source")), ("size", F.col("size")))]).first()
+    names = same_meta.select("meta.lang", "meta.source", "doc_id", "text_crc32")
+    levels = {"lang": _cuts(names, "lang", total), "source": _cuts(names, "source", total),
+              "size": light.agg(F.percentile_approx("size", cuts, 10000)).first()[0]}
 
     def level(value: Column, name: str) -> Column:
         bounds = sorted(set(levels[name] or []))  # fewer values than levels are spread over all levels
-        above = sum([(value > F.lit(b)).cast("int") for b in bounds], F.lit(0))
+        above = sum([F.coalesce(value > F.lit(b), F.lit(False)).cast("int") for b in bounds], F.lit(0))
         return F.floor(above * (1 << BITS) / (len(bounds) + 1))
 
     curve = F.pandas_udf(_curve, T.LongType())
@@ -89,7 +92,6 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         same_meta.withColumn("curve", curve(level(F.col("meta.lang"), "lang"), level(F.col("meta.source"), "source"),
                                             level(F.col("size"), "size"))).drop("meta"),
         [F.col("curve"), F.col("size"), F.col("text_crc32"), F.col("doc_id")], "at")
-    total = light.count()
     shard = F.expr(f"at * {shards} div {max(total, 1)}")
     start = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return (placed.withColumn("shard", shard).withColumn("slot", F.col("at") - start)

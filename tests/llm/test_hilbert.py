@@ -49,3 +49,11 @@ def test_copies_stay_together_and_shards_cover_few_values(spark, sf001):
     for r in got:
         languages[r.shard].add(lang[r.doc_id])
     assert sum(map(len, languages.values())) < 24 * 3
+
+
+def test_sources_with_a_long_common_beginning_are_told_apart(spark):
+    rows = [(i, f"text {i}", "en", f"common_crawl_{2010 + i * 7 % 8}") for i in range(800)]
+    source, spread = {r[0]: r[3] for r in rows}, defaultdict(set)
+    for r in shard_documents(documents(spark, rows), 8).collect():
+        spread[r.shard].add(source[r.doc_id])
+    assert sum(map(len, spread.values())) <= 24  # of 64 where sources are not told apart
