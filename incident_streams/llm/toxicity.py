@@ -30,9 +30,9 @@ from incident_streams.runtime import ship_package
 # The most labelled texts that are learned from, and the most characters that they have together.
 EXAMPLES, EXAMPLE_CHARS = 8_000, 50_000_000
 # A log-likelihood ratio between a term and the label beyond this, far beyond chance, adds to the term's weight.
-ASSOCIATED = 30.0
+ASSOCIATED = 10.0
 # UTF-8 bytes of a word that make its term.
-STEM = 7
+STEM = 5
 NEIGHBOURS = 15
 BLOCK = 512
 # Terms whose weights are held for every example, and texts that are compared at once.
