@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from incident_streams.llm import bpe, dart_minhash, exact_dedup, mixing, toxicity
 from incident_streams.llm.common import read_table
-from incident_streams.runtime import scratch_path
+from incident_streams.runtime import remove_scratch, scratch_path
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,10 +49,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the documents table; every stage's result is kept in the shared checkpoint folder."""
-    docs = read_table(spark, tables_dir, "documents")
+    """All stages over the documents table.
+
+    A stage's result is kept in the shared checkpoint folder until the next one is written.
+    """
+    docs, before = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch_path(spark, name)
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_scratch(spark, before)
+        before = path
     return docs

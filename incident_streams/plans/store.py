@@ -10,8 +10,9 @@ from incident_streams.operators.merge import merge_sessions
 from incident_streams.operators.patterns import session_maps
 from incident_streams.plans.common import SESSION_STORE_SCHEMA, incident_events
 from incident_streams.plans.incidents import GAP_MS
-from incident_streams.runtime import checkpoint_root
+from incident_streams.runtime import checkpoint_root, scratch_path
 from incident_streams.sources.topics import read_table
+from incident_streams.streaming.common import is_folder
 
 WINDOW = ["incidence_id", "start_ms", "end_ms"]
 
@@ -33,16 +34,19 @@ def session_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compact_store(read_table(spark, tables_dir, "session_store", SESSION_STORE_SCHEMA))
 
 
-def session_merge(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS) -> DataFrame:
-    """Fold new typed events into the stored sessions.
+def session_merge(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS, output: str | None = None) -> DataFrame:
+    """Fold new typed events into the stored sessions, write the changes back and return the sessions as then stored.
 
     New events are sessionized on their payload time (with type maps, the
     last record in (time, partition, offset) order winning a shared time),
     then chained with the stored sessions: bridged sessions unite, counts
-    add, and a new entry replaces a stored one under the same time.  The
-    result replaces the store (see :func:`write_back`).
+    add, and a new entry replaces a stored one under the same time.  Changes
+    go to the folder ``output``, which continues the store's changelog; where it
+    has changes of earlier runs, this run builds on them.
     """
-    stored = session_store_compaction(spark, tables_dir)
+    path = output or scratch_path(spark, "session-store")
+    first = read_table(spark, tables_dir, "session_store", SESSION_STORE_SCHEMA)
+    store = first.unionByName(spark.read.schema(SESSION_STORE_SCHEMA).parquet(path)) if is_folder(spark, path) else first
     ev = incident_events(spark, tables_dir, columns=["incidence_id", "event_time_ms", "incidence_type"])
     recs = ev.select("incidence_id", "topic_partition", "record_offset",
                      F.col("event_time_ms").alias("time_ms"),
@@ -50,14 +54,16 @@ def session_merge(spark: SparkSession, tables_dir: str, *, gap_ms: int = GAP_MS)
     lab = S.session_labels(recs, ["incidence_id"], "time_ms", gap_ms)
     fresh = session_maps(lab, ["incidence_id"], "time_ms", F.col("incidence_type"),
                          ["time_ms", "topic_partition", "record_offset"])
-    return merge_sessions(stored, fresh, ["incidence_id"], gap_ms)
+    write_back(store, merge_sessions(compact_store(store), fresh, ["incidence_id"], gap_ms), path)
+    return compact_store(first.unionByName(spark.read.schema(SESSION_STORE_SCHEMA).parquet(path)))
 
 
 def merge_changes(store: DataFrame, merged: DataFrame) -> DataFrame:
     """What turns a session-store changelog's sessions into the merged ones.
 
     A delete for each stored window that a merged session replaces, and an
-    upsert for each new or changed one, under offsets above the store's.
+    upsert for each new or changed one, under offsets above the store's.  An
+    incident's rows stay in its partition; new incidents are spread over all.
     """
     before = compact_store(store)
     gone = before.join(merged, WINDOW, "left_anti").select(
@@ -68,8 +74,10 @@ def merge_changes(store: DataFrame, merged: DataFrame) -> DataFrame:
                         & F.array_sort(F.map_entries("state")).eqNullSafe(F.array_sort("_state"))))
                .select(*WINDOW, "n_events", "state"))
     last = store.agg(F.coalesce(F.max("record_offset"), F.lit(-1)).alias("last")).scalar()
-    return gone.unionByName(changed).select(
-        F.lit(0).alias("topic_partition"), (last + 1 + F.monotonically_increasing_id()).alias("record_offset"),
+    homes = store.groupBy("incidence_id").agg(F.min("topic_partition").alias("_home"))
+    partitions = store.agg(F.coalesce(F.max("topic_partition"), F.lit(0)) + 1).scalar()
+    return gone.unionByName(changed).join(homes, "incidence_id", "left").select(
+        F.coalesce("_home", F.pmod(F.hash("incidence_id"), partitions)).cast("int").alias("topic_partition"), (last + 1 + F.monotonically_increasing_id()).alias("record_offset"),
         F.timestamp_millis("end_ms").alias("record_ts"), *WINDOW, "n_events", "state")
 
 

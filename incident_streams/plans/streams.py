@@ -252,7 +252,7 @@ def incident_monitor_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int
     Returns the current sessions: type map, and the count of those that closed.
     """
     paths = paths or StreamPaths.fresh(spark, "incident-monitor-stream")
-    unreadable = _message_stream(spark, tables_dir, max_files_per_trigger).where("rejected")
+    unreadable = _message_stream(spark, tables_dir, max_files_per_trigger).where("rejected").dropDuplicates(["topic_partition", "record_offset"])
     run_to_end(file_sink(unreadable.select("topic_partition", "record_offset", "ts", "message"),
                          StreamPaths(f"{paths.checkpoint}/quarantine", f"{paths.sink}/quarantine")))
 

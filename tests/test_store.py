@@ -25,6 +25,21 @@ def test_merge(spark, folder):
     assert_same(store.session_merge(spark, folder), duck(folder), store.SESSION_MERGE_SQL)
 
 
+def test_a_second_run_builds_on_the_first(spark, tmp_path):
+    """Events in two runs give the sessions of one run; the store itself is not touched."""
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    events = spark.read.parquet(f"{base}/incident_events.parquet")
+    for run, part in enumerate(("record_offset % 2 = 0", "record_offset % 2 = 1")):
+        spark.read.parquet(f"{base}/session_store.parquet").write.parquet(f"{tmp_path}/{run}/session_store.parquet")
+        events.where(part).write.parquet(f"{tmp_path}/{run}/incident_events.parquet")
+        got = store.session_merge(spark, f"{tmp_path}/{run}", output=f"{tmp_path}/changes")
+    window = ["incidence_id", "start_ms", "end_ms", "n_events"]
+    want = store.session_merge(spark, base)
+    assert sorted(map(tuple, got.select(window).collect())) == sorted(map(tuple, want.select(window).collect()))
+    rows = spark.read.parquet(f"{base}/session_store.parquet").unionByName(spark.read.parquet(f"{tmp_path}/changes"))
+    assert rows.groupBy(window[:3]).agg({"topic_partition": "min"}).count() == rows.select(*window[:3], "topic_partition").distinct().count()
+
+
 def test_merge_hand_cases(spark):
     from incident_streams.operators.merge import merge_sessions
     schema = "incidence_id long, start_ms long, end_ms long, n_events long, state map<string,int>"
