@@ -27,7 +27,7 @@ from incident_streams.runtime import ship_package
 # Unicode white space.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Entries kept of words and fragments seen, and the longest word that is kept.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 LONGEST_KEPT = 48
 
 
