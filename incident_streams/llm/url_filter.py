@@ -2,10 +2,14 @@
 
 Rules allow or block a host, its subdomains and a path prefix.  URLs that a rule
 decides are the labelled examples for all others: each host's paths form a tree
-whose variable segments are wildcards, every branch counts blocked and allowed
-examples, branches that do not differ from the same branch over all hosts are
-merged with it, and a template whose smoothed share of blocked examples passes
-a threshold is rejected.
+whose variable segments are wildcards, and every branch counts blocked and
+allowed examples.  Siblings with like shares are merged, and so is a branch that
+does not differ from the host's branch above it or from the same branch over all
+hosts.  A template whose smoothed share of blocked examples passes a threshold is
+rejected.
+
+Paths count as a whole, however deep.  The tree is a table of nodes, each named by
+a digest of its path, so the number of joins does not grow with its depth.
 """
 
 from __future__ import annotations
@@ -33,8 +37,6 @@ RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
-# Levels of the tree; deeper segments belong to the template of the level above.
-DEPTH = 3
 # Segments under one branch become a wildcard when at least this many differ and half of them are single.
 VARIABLE_FROM = 20
 # Examples that the branch above counts for when a share is smoothed.
@@ -65,51 +67,91 @@ def _smoothed(blocked: Column, seen: Column, above: Column) -> Column:
     return (blocked + PRIOR_WEIGHT * above) / (seen + PRIOR_WEIGHT)
 
 
-def _wildcards(templates: DataFrame, levels: list[str]) -> DataFrame:
-    """Replace segments that vary freely under their branch by a wildcard, level by level."""
-    counts = [F.sum(c).alias(c) for c in ("urls", "seen", "blocked")]
-    for i, level in enumerate(levels):
-        above = ["host", *levels[:i]]
-        wide = (templates.groupBy(*above, level).agg(F.sum("urls").alias("n"))
-                .groupBy(*above).agg(F.count("*").alias("kinds"), F.sum((F.col("n") == 1).cast("int")).alias("single"))
-                .filter((F.col("kinds") >= VARIABLE_FROM) & (F.col("single") * 2 >= F.col("kinds")))
-                .select(*above, F.lit(True).alias("varies")))
-        templates = (templates.join(wide, above, "left")
-                     .withColumn(level, F.when(F.col("varies") & (F.col(level) != ""), F.lit("*")).otherwise(F.col(level)))
-                     .drop("varies"))
-    return templates.groupBy("raw", "host", *levels).agg(*counts)
+def _differs(blocked: Column, seen: Column, share: Column) -> Column:
+    """Whether a branch's examples contradict a share; without examples they don't."""
+    error = F.sqrt(F.try_divide(share * (1 - share), seen))
+    return F.coalesce(F.abs(F.try_divide(blocked, seen) - share) > DIFFERENT * error, F.lit(False))
+
+
+def _nodes(templates: DataFrame) -> DataFrame:
+    """A row per template and node on its way down: depth, node, above and segment, the root with depth 0."""
+    down = F.aggregate("template", F.array(F.md5(F.lit(""))),
+                       lambda path, s: F.concat(path, F.array(F.md5(F.concat(F.element_at(path, -1), s)))))
+    return (templates.withColumn("_path", down).select("*", F.posexplode("_path").alias("depth", "node"))
+            .withColumns({"above": F.get("_path", F.col("depth") - 1), "segment": F.get("template", F.col("depth") - 1)})
+            .drop("_path"))
+
+
+def path_templates(paths: DataFrame) -> DataFrame:
+    """Add ``template`` to host, raw and urls: segments that vary freely under their branch are wildcards.
+
+    Branches that become one may vary together further down, so this repeats
+    until no segment varies: one round more than there are variable names in a row.
+    """
+    templates = paths.withColumn("template", F.col("raw"))
+    while True:
+        templates = pinned(templates)
+        varying = pinned(
+            _nodes(templates.groupBy("host", "template").agg(F.sum("urls").alias("urls"))).filter("depth > 0")
+            .groupBy("host", "above", "segment").agg(F.sum("urls").alias("n"))
+            .groupBy("host", "above").agg(F.count("*").alias("kinds"), F.count_if(F.col("n") == 1).alias("single"))
+            .filter((F.col("kinds") >= VARIABLE_FROM) & (F.col("single") * 2 >= F.col("kinds")))
+            .select("host", "above", F.lit("*").alias("wildcard")))
+        if varying.isEmpty():
+            return templates
+        general = (_nodes(templates.select("host", "raw", "template")).filter("depth > 0")
+                   .join(varying, ["host", "above"], "left")
+                   .groupBy("host", "raw")
+                   .agg(F.array_sort(F.collect_list(F.struct("depth", F.coalesce("wildcard", "segment").alias("s")))).alias("found")))
+        templates = (templates.drop("template").join(general, ["host", "raw"], "left")
+                     .withColumn("template", F.coalesce("found.s", "raw")).drop("found"))
+
+
+def _branches(nodes: DataFrame) -> DataFrame:
+    """Examples per host and node: those of its like siblings together, and those of the node over all hosts."""
+    own = pinned(nodes.groupBy("host", "above", "node").agg(F.sum("blocked").alias("b"), F.sum("seen").alias("s")))
+    everywhere = own.groupBy("node").agg(F.sum("b").alias("all_b"), F.sum("s").alias("all_s"))
+    parents = own.select("host", F.col("node").alias("above"), F.try_divide("b", "s").alias("share"))
+    share = F.coalesce("share", F.lit(0.5))
+    alike = F.when(_differs(F.col("b"), F.col("s"), share),
+                   F.floor(10 * _smoothed(F.col("b"), F.col("s"), share))).otherwise(-1)
+    placed = own.join(parents, ["host", "above"], "left").withColumn("alike", alike)
+    merged = placed.filter("above is not null").groupBy("host", "above", "alike").agg(
+        F.sum("b").alias("like_b"), F.sum("s").alias("like_s"))
+    return (placed.join(merged, ["host", "above", "alike"], "left").join(everywhere, "node")
+            .select("host", "node", F.coalesce("like_b", "b").alias("b"), F.coalesce("like_s", "s").alias("s"),
+                    "all_b", "all_s"))
 
 
 def template_shares(urls: DataFrame) -> DataFrame:
     """Per host and raw template the smoothed share of blocked examples.
 
-    ``urls`` has host, raw (the path's first segments, with digits already
-    generalised) and verdict, null where no rule decides.  Works on counts per
-    template, so its size follows the number of templates, not of URLs.
+    ``urls`` has host, raw (the path's segments, with those that hold digits
+    already generalised) and verdict, null where no rule decides.  Works on
+    counts per template, so a host with a third of all URLs is no larger than others.
     """
-    levels = [f"level_{i}" for i in range(DEPTH)]
     counted = urls.groupBy("host", "raw").agg(
         F.count("*").alias("urls"), F.count("verdict").alias("seen"),
         F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked"))
-    split = counted.select("*", *[F.coalesce(F.get("raw", F.lit(i)), F.lit("")).alias(level)
-                                  for i, level in enumerate(levels)])
-    tree = pinned(_wildcards(split, levels))
+    tree = path_templates(counted)
     blocked, seen = tree.agg(F.coalesce(F.sum("blocked"), F.lit(0)), F.coalesce(F.sum("seen"), F.lit(0))).first()
+    nodes = _nodes(tree.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")))
+
+    def step(state: Column, at: Column) -> Column:
+        """Estimates one level further down; ``apart`` holds where the host has its own."""
+        shared = _smoothed(at["all_b"], at["all_s"], state["shared"])
+        stays = state["apart"] & ~_differs(at["b"], at["s"], state["own"])
+        apart = _differs(at["b"], at["s"], shared)
+        own = F.when(stays, state["own"]).when(apart, _smoothed(at["b"], at["s"], shared)).otherwise(shared)
+        return F.struct(shared.alias("shared"), own.alias("own"), (stays | apart).alias("apart"))
+
     overall = _smoothed(F.lit(blocked), F.lit(seen), F.lit(0.5))
-    tree = tree.withColumns({"shared": overall, "own": overall})
-    for i in range(DEPTH + 1):
-        branch = levels[:i]
-        if branch:  # the same branch over all hosts
-            pooled = tree.groupBy(*branch).agg(F.sum("blocked").alias("b"), F.sum("seen").alias("s"))
-            tree = tree.join(pooled, branch).withColumn("shared", _smoothed(F.col("b"), F.col("s"), F.col("shared"))).drop("b", "s")
-        at_host = tree.groupBy("host", *branch).agg(F.sum("blocked").alias("b"), F.sum("seen").alias("s"))
-        error = F.sqrt(F.col("shared") * (1 - F.col("shared")) / F.col("s"))
-        differs = (F.col("s") > 0) & (F.abs(F.col("b") / F.col("s") - F.col("shared")) > DIFFERENT * error)
-        tree = (tree.join(at_host, ["host", *branch])
-                .withColumn("own", F.when(differs, _smoothed(F.col("b"), F.col("s"), F.col("shared")))
-                            .otherwise(F.col("shared"))).drop("b", "s"))
-    return tree.select("host", "raw", F.col("own").alias("blocked_share"),
-                       F.array_join(F.filter(F.array(*levels), lambda s: s != ""), "/").alias("template"))
+    start = F.struct(overall.alias("shared"), overall.alias("own"), F.lit(False).alias("apart"))
+    way = F.array_sort(F.collect_list(F.struct("depth", "b", "s", "all_b", "all_s")))
+    shares = (nodes.join(_branches(nodes), ["host", "node"]).groupBy("host", "template").agg(way.alias("way"))
+              .select("host", "template", F.aggregate("way", start, step)["own"].alias("blocked_share")))
+    return (tree.join(shares, ["host", "template"])
+            .select("host", "raw", "blocked_share", F.array_join("template", "/").alias("template")))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, reject_from: float = 0.5) -> DataFrame:
@@ -118,12 +160,12 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, reject_from: f
     The longest fitting rule decides; without one, a template is blocked when its
     smoothed share of blocked examples is above ``reject_from``.  Null URLs and
     texts without ``://`` have an empty host and path and are judged the same way.
+    Repeated rows are judged each; further columns of ``pages`` are not read.
     """
     host, path = split_url(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    general = F.transform(F.slice(segments, 1, DEPTH),
-                          lambda s: F.when(F.regexp_like(s, F.lit("[0-9]")) | (F.length(s) > 32), F.lit("*")).otherwise(s))
+    general = F.transform(segments, lambda s: F.when(F.regexp_like(s, F.lit("[0-9]")), F.lit("*")).otherwise(s))
     ruled = parsed.select("*", _rule(rules, F.col("host"), F.col("path")).alias("ruling"), general.alias("raw"))
     urls = ruled.select("page_id", "host", "path", "raw", F.col("ruling.rule").alias("rule"),
                         F.col("ruling.verdict").alias("verdict"))
