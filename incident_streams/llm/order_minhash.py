@@ -24,8 +24,6 @@ PER_SKETCH = 2
 DOUBLINGS = 3
 # A k-mer is known by its hash without these low bits, which hold its place while sorting.
 PLACE_BITS = 24
-# Most cells into which the range of ids is counted to cut it into buckets of equal row counts.
-CELLS = 1 << 14
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -112,26 +110,23 @@ def _in_sequence(docs: DataFrame) -> DataFrame:
     """Documents dealt to tasks by falling id, each range followed by the row that comes after it.
 
     Columns are doc_id, text and follows (true for a row that only serves the
-    one before it).  The ids are cut into ranges of about equal row counts by a
-    histogram of at most ``CELLS`` cells, so each text moves once.
+    one before it).  The ids are cut at their quantiles into one range per shuffle
+    partition, however unevenly they are spread, so each text moves once.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    least, most = (ids[0] or 0) - 1, (ids[1] or 0)  # null ids come after all others
+    least = (docs.agg(F.min("doc_id")).first()[0] or 0) - 1  # null ids come after all others
     key = F.coalesce("doc_id", F.lit(least))
-    width = (most - least) // CELLS + 1
-    cell = F.floor((key - least) / width).cast("int")
-    counted = dict(docs.groupBy(cell.alias("cell")).agg(F.count("*").alias("n")).collect())
-    total, so_far, bucket = sum(counted.values()), 0, {}
-    for c in sorted(counted, reverse=True):
-        bucket[c] = so_far * parts // total
-        so_far += counted[c]
-    if not bucket:
+    cuts = docs.agg(F.percentile_approx(key, [i / parts for i in range(parts)], 100 * parts)).first()[0]
+    if cuts is None:
         return docs.select("doc_id", "text", F.lit(False).alias("follows"))
-    places = F.array(*[F.lit(bucket.get(c, 0)) for c in range(max(bucket) + 1)])
-    dealt = docs.select("doc_id", "text", key.alias("key"), F.get(places, cell).alias("bucket"))
-    firsts = dict(docs.select(key.alias("key"), F.get(places, cell).alias("bucket"))
+    cuts = sorted(set(cuts))
+    # Binary search: how many cuts an id has reached.
+    steps = [F.lit(2 ** i) for i in reversed(range(len(cuts).bit_length()))]
+    reached = F.aggregate(F.array(*steps), F.lit(0), lambda at, step: F.when(
+        F.get(F.lit(cuts), at + step - 1) <= key, at + step).otherwise(at))
+    dealt = docs.select("doc_id", "text", key.alias("key"), (len(cuts) - reached).alias("bucket"))
+    firsts = dict(docs.select(key.alias("key"), (len(cuts) - reached).alias("bucket"))
                   .groupBy("bucket").agg(F.max("key")).collect())
     used = sorted(firsts)
     before = {firsts[b]: used[i - 1] for i, b in enumerate(used)}  # the first of all follows the last

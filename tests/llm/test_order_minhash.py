@@ -1,5 +1,8 @@
 import hashlib
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from incident_streams.llm.order_minhash import compare_neighbours, document_fingerprints, fingerprint, likeness
 from tests.llm.rows import ODD, documents
@@ -61,6 +64,14 @@ def test_sparse_ids(spark):
     assert got == sorted(expected(rows))
 
 
+def test_one_far_id_leaves_the_others_spread(spark):
+    rows = sorted([(i, f"text number {i}") for i in range(800)] + [(2 ** 62, "far"), (-2 ** 62, "away")], reverse=True)
+    got = compare_neighbours(documents(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.doc_id, r.text, r.edited_text) for r in got) == sorted(expected(rows))
+    tasks = Counter(r.task for r in got)
+    assert max(tasks.values()) < 2 * len(rows) / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_shared_tables(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     want = {i: (len(t), hashlib.sha256(e.encode()).hexdigest())
