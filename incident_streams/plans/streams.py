@@ -36,9 +36,6 @@ from incident_streams.streaming.tables import (
 )
 
 DAY_MS = 24 * 3600 * 1000
-# How far one topic partition may run behind another in the streams that publish a version per record.
-# Their stream time follows the fastest partition, so they keep sessions open that much longer than the grace.
-PARTITION_SKEW_MS = 7 * DAY_MS
 
 SESSION_COLUMNS = T.StructType([
     T.StructField("incidence_id", T.LongType()), T.StructField("start_ms", T.LongType()),
@@ -158,19 +155,15 @@ def _applied(spark: SparkSession, rows: DataFrame, key: str, with_state: bool) -
 
 def _incident_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = table_stream(spark, tables_dir, "incident_events", INCIDENT_EVENT_SCHEMA)
-    ts = event_time(F.col("record_ts"))
-    return src.where(F.col("incidence_id").isNotNull()).select(
-        "incidence_id", "topic_partition", "record_offset", ts.alias("ts"),
-        F.unix_millis(ts).alias("time_ms"), F.col("event_time_ms").alias("entry_time"),
-        F.coalesce("incidence_type", F.lit(0)).alias("entry_value"))
+    return src.select(
+        "incidence_id", "topic_partition", "record_offset", F.unix_millis("record_ts").alias("time_ms"),
+        F.col("event_time_ms").alias("entry_time"), F.coalesce("incidence_type", F.lit(0)).alias("entry_value"))
 
 
 def _report_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = table_stream(spark, tables_dir, "report_records", ENVELOPE_SCHEMA)
-    ts = event_time(F.col("record_ts"))
-    return src.where(F.col("record_key").isNotNull()).select(
-        utf8_text("record_key").alias("session_key"), "topic_partition", "record_offset",
-        ts.alias("ts"), F.unix_millis(ts).alias("time_ms"))
+    return src.select(utf8_text("record_key").alias("session_key"), "topic_partition", "record_offset",
+                      F.unix_millis("record_ts").alias("time_ms"))
 
 
 def _run_versions(spark: SparkSession, records: DataFrame, key: str, rules: VersionRules,
@@ -189,7 +182,7 @@ def session_changelog_stream(spark: SparkSession, tables_dir: str, *, gap_ms: in
     incident they give the session counts of the records read.
     """
     paths = paths or StreamPaths.fresh(spark, "session-changelog-stream")
-    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms + PARTITION_SKEW_MS)
+    rules = VersionRules(gap_ms=gap_ms, grace_ms=grace_ms)
     rows = _run_versions(spark, _incident_records(spark, tables_dir), "incidence_id", rules, paths)
     return _applied(spark, rows, "incidence_id", False)
 
@@ -199,7 +192,7 @@ def incident_patterns_stream(spark: SparkSession, tables_dir: str, *, gap_ms: in
                              paths: StreamPaths | None = None) -> DataFrame:
     """Type-map versions published unsuppressed as records arrive; returns the applied table."""
     paths = paths or StreamPaths.fresh(spark, "incident-patterns-stream")
-    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms + PARTITION_SKEW_MS, with_state=True)
+    rules = VersionRules(gap_ms=gap_ms, grace_ms=grace_ms, with_state=True)
     rows = _run_versions(spark, _incident_records(spark, tables_dir), "incidence_id", rules, paths)
     return _applied(spark, rows, "incidence_id", True)
 
@@ -210,7 +203,7 @@ def debounced_sessions_stream(spark: SparkSession, tables_dir: str, *, gap_ms: i
     """Session versions of report keys held for ``hold_ms`` of stream time, published if
     unchanged and retracted when a late record joins; returns the applied table."""
     paths = paths or StreamPaths.fresh(spark, "debounced-sessions-stream")
-    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms + PARTITION_SKEW_MS, hold_ms=hold_ms)
+    rules = VersionRules(gap_ms=gap_ms, grace_ms=grace_ms, hold_ms=hold_ms)
     rows = _run_versions(spark, _report_records(spark, tables_dir), "session_key", rules, paths)
     return _applied(spark, rows, "session_key", False)
 
@@ -221,7 +214,7 @@ def missing_followup_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int
     """Alerts for reports without follow-up, published after the hold and retracted
     when a later record joins the session; returns the applied alert table."""
     paths = paths or StreamPaths.fresh(spark, "missing-followup-stream")
-    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms + PARTITION_SKEW_MS, hold_ms=hold_ms, singletons_only=True)
+    rules = VersionRules(gap_ms=gap_ms, grace_ms=grace_ms, hold_ms=hold_ms, singletons_only=True)
     rows = _run_versions(spark, _report_records(spark, tables_dir), "session_key", rules, paths)
     return _applied(spark, rows, "session_key", False)
 
@@ -257,9 +250,9 @@ def incident_monitor_stream(spark: SparkSession, tables_dir: str, *, gap_ms: int
                          StreamPaths(f"{paths.checkpoint}/quarantine", f"{paths.sink}/quarantine")))
 
     events = _message_stream(spark, tables_dir, max_files_per_trigger).where("not rejected").select(
-        "incidence_id", "topic_partition", "record_offset", "ts", F.unix_millis("ts").alias("time_ms"),
+        "incidence_id", "topic_partition", "record_offset", F.unix_millis("ts").alias("time_ms"),
         F.col("time_ms").alias("entry_time"), F.col("incidence_type").alias("entry_value"))
-    rules = VersionRules(gap_ms=gap_ms, delay_ms=grace_ms, with_state=True, final_counts=True)
+    rules = VersionRules(gap_ms=gap_ms, grace_ms=grace_ms, with_state=True, final_counts=True)
     versions = session_version_stream(events, "incidence_id", rules)
     counts, patterns = f"{paths.sink}/counts", f"{paths.sink}/patterns"
     window = ["incidence_id", "start_ms", "end_ms"]
