@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incident_streams.operators.scan import keyed_scan
 
+# How many records of a session share a task when its map is built version by version.
+MAP_BLOCK_RECORDS = 256
+
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each row with ``n``: its 1-based position among the rows of its key in ``order``."""
@@ -66,24 +69,45 @@ def version_rows(versions: DataFrame, keys: Sequence[str], payload: Sequence[str
         *[F.when(F.col("_r._with_payload"), F.col(n)).alias(n) for n in payload])
 
 
+def _last_per_time(df: DataFrame, entries: str) -> DataFrame:
+    """The map entries ``(t, i, v)`` of a column in order of time, of equal times only the one with the largest ``i``."""
+    # sorted in a step of its own, so that the filter doesn't sort again for each entry
+    return df.withColumn(entries, F.array_sort(entries)).withColumn(entries, F.filter(
+        entries, lambda x, i: (i == F.size(entries) - 1) | (F.try_element_at(entries, i + 2)["t"] != x["t"])))
+
+
 def running_maps(versions: DataFrame, keys: Sequence[str], entry_time: str, value: str,
-                 order: Sequence[str]) -> DataFrame:
+                 order: Sequence[str], *, block_records: int = MAP_BLOCK_RECORDS) -> DataFrame:
     """Add ``state``: the session's map ``{entry time: value}`` as it stands after each record.
 
     The map of a version holds every record of the session so far; where two
-    share an entry time, the later one in ``order`` wins.  The window runs per
-    session, and its output is as large as the published versions themselves.
+    share an entry time, the later one in ``order`` wins.  Sessions are cut into
+    blocks of ``block_records`` records, which are worked on apart from each other: a version's map
+    is the map at the start of its block with the block's own entries so far.
+    Only sessions of several blocks have such a start.  The output is as large as
+    the published versions themselves.
     """
-    w = (Window.partitionBy(*keys, "session_start_ms").orderBy(*order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    so_far = F.collect_list(F.struct(F.col(entry_time).alias("t"), F.col("version_n").alias("i"),
-                                     F.col(value).alias("v"))).over(w)
-    with_list = versions.withColumn("_so_far", F.array_sort(so_far))
-    last_per_time = F.filter("_so_far", lambda x, i: (i == F.size("_so_far") - 1)
-                             | (F.try_element_at("_so_far", i + 2)["t"] != x["t"]))
-    state = F.map_from_entries(F.transform(last_per_time, lambda x: F.struct(
+    session = [*keys, "session_start_ms"]
+    block = [*session, "_block"]
+    entry = F.struct(F.col(entry_time).alias("t"), F.col("version_n").alias("i"), F.col(value).alias("v"))
+    versions = versions.withColumns({"_block": F.floor((F.col("version_n") - 1) / block_records),
+                                     "_last_block": F.floor((F.col("session_events") - 1) / block_records)})
+
+    # what each block adds to the maps of all later ones
+    added = _last_per_time(versions.where("_block < _last_block").groupBy(*block, "_last_block")
+                           .agg(F.collect_list(entry).alias("_added")), "_added")
+    later = F.explode(F.sequence(F.col("_block") + 1, "_last_block")).alias("_block")
+    starts = _last_per_time(added.select(*session, later, "_added").groupBy(*block)
+                            .agg(F.flatten(F.collect_list("_added")).alias("_start")), "_start")
+
+    so_far = F.collect_list(entry).over(Window.partitionBy(*block).orderBy(*order)
+                                        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    entries = F.when(F.col("_start").isNull(), F.col("_entries")).otherwise(F.concat("_start", "_entries"))
+    whole = versions.withColumn("_entries", so_far).join(starts, block, "left").withColumn("_entries", entries)
+    state = F.map_from_entries(F.transform("_entries", lambda x: F.struct(
         x["t"].cast("string").alias("key"), x["v"].alias("value"))))
-    return with_list.withColumn("state", state).drop("_so_far")
+    return (_last_per_time(whole, "_entries").withColumn("state", state)
+            .drop("_block", "_last_block", "_entries", "_start"))
 
 
 def apply_changelog(table: DataFrame | None, changes: DataFrame, window: Sequence[str],

@@ -5,7 +5,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from incident_streams.operators.changelog import running_maps, session_versions
+from incident_streams.operators.sessions import session_labels
 from incident_streams.plans import changelogs, incidents
 from tests.util import assert_same, norm_rows
 
@@ -102,3 +105,24 @@ def test_word_count_changelog(spark, sf001):
     got = Counter((r.word, r.n) for r in changelogs.word_count_changelog(spark, sf001).collect())
     want = Counter((w, i) for w, n in totals.items() for i in range(1, n + 1))
     assert got == want
+
+
+@pytest.mark.parametrize("block", [1, 7, 256])
+def test_long_sessions_build_their_maps_in_several_tasks(spark, block):
+    """One session of 700 records beside short ones; some records share an entry time."""
+    rows = [(1, i // 2, i, i * 37 % 500, i % 9) for i in range(700)] + [(2, 5, 0, 3, 4), (3, 5, 1, 3, 5), (3, 6, 2, 3, 6)]
+    records = spark.createDataFrame(rows, "id long, time_ms long, place long, entry long, value int")
+    versions = session_versions(session_labels(records, ["id"], "time_ms", 5), ["id"], "time_ms", ["place"])
+    got = running_maps(versions, ["id"], "entry", "value", ["time_ms", "place"], block_records=block)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # few rows would share a task
+    try:
+        got = got.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want, maps = {}, {}
+    for key, _, place, entry, value in rows:
+        maps[key] = maps.get(key, {}) | {str(entry): value}
+        want[key, place] = maps[key]
+    assert {(r.id, r.place): r.state for r in got} == want and len(got) == len(rows)
+    if block == 7:
+        assert len({r.task for r in got if r.id == 1}) > 1
