@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incident_streams.llm.common import pinned, read_table
+from incident_streams.llm.common import pinned, read_table, write_large_rows
 from incident_streams.runtime import scratch_path, ship_package
 
 LEAST = 10
@@ -155,7 +155,7 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, shard_words: int = SHARD_
     spark = docs.sparkSession
     ship_package(spark)
     path = scratch_path(spark, "phrase-index")
-    _shards(docs, shard_words).write.parquet(path)
+    write_large_rows(_shards(docs, shard_words), path)
     shards = spark.read.schema(INDEX_SCHEMA).parquet(path)
     possible = spark.sparkContext.broadcast(_possible(shards, least))
 
