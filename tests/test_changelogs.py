@@ -4,9 +4,11 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from incident_streams.operators import changelog
 from incident_streams.operators.changelog import running_maps, session_versions
 from incident_streams.operators.sessions import session_labels
 from incident_streams.plans import changelogs, incidents
@@ -126,3 +128,15 @@ def test_long_sessions_build_their_maps_in_several_tasks(spark, block):
     assert {(r.id, r.place): r.state for r in got} == want and len(got) == len(rows)
     if block == 7:
         assert len({r.task for r in got if r.id == 1}) > 1
+
+
+def test_maps_of_a_block_are_built_a_part_at_a_time(monkeypatch):
+    monkeypatch.setattr(changelog, "MAP_ENTRIES", 100)
+    versions = [{"entry": 1000 + i // 2, "version_n": 31 + i, "value": i} for i in range(60)]
+    start = [{"t": 900 + i, "i": i + 1, "v": -i} for i in range(30)]
+    parts = list(changelog._block_maps(pa.RecordBatch.from_pylist([{"_versions": versions, "_start": start}]), "entry", "value"))
+    assert max(sum(map(len, part.column("state").to_pylist())) for part in parts) <= 100
+    want = {str(900 + i): -i for i in range(30)}
+    for version, state in zip(versions, [dict(m) for part in parts for m in part.column("state").to_pylist()], strict=True):
+        want[str(version["entry"])] = version["value"]
+        assert state == want
